@@ -103,8 +103,8 @@ def clean_holder_name(c: str = "nombre_tomador") -> Column:
     return F.regexp_replace(F.translate(F.translate(F.col(c), "\t", " "), '"', ""), " +$", "")
 
 
-def type_surety_movements(raw: DataFrame) -> DataFrame:
-    """Typed surety history rows (one per raw row)."""
+def type_surety_movements(raw: DataFrame, keep: list | None = None) -> DataFrame:
+    """Typed surety history rows (one per raw row); ``keep`` adds more columns."""
     expiry = P.guarded_date("fecha_vencimiento")
     no_expiry = expiry.isNull() | (expiry == F.lit(SURETY_OPEN_EXPIRY).cast("date"))
     return raw.select(
@@ -118,6 +118,7 @@ def type_surety_movements(raw: DataFrame) -> DataFrame:
         P.guarded_int("idtipo_mov").alias("movement_type"),
         surety_broker_key().alias("broker_key"),
         clean_holder_name().alias("holder_name"),
+        *(keep or []),
     )
 
 
