@@ -174,6 +174,12 @@ def _apply(spark, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     return PF.apply_movements(PF.empty_portfolio(spark), applicable(moves), cut=checkpointed)
 
 
+def credit_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit portfolio after applying every credit movement in order."""
+    portfolio, _ = _apply(spark, _credit_moves(spark, tables_dir))
+    return portfolio
+
+
 def process_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolio after processing every credit and surety movement file."""
     store = TableStore(spark, new_run_dir(spark, "movements"))

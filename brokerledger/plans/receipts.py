@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerledger.operators import receipt_flow as RF
 from brokerledger.operators import receipts as R
+from brokerledger.plans import portfolio as portfolio_plan
+from brokerledger.plans import receipt_job
 from brokerledger.sources import feeds
+from brokerledger.sources.store import TableStore, new_run_dir
 from brokerledger.sources.tables import read_table
 
 
@@ -85,3 +91,49 @@ def route_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         for n in ("commission_lines", "receipt_movements", "credit_movements", "surety_movements", "policyholder_feed")
     ]
     return feeds.route_feeds(names)
+
+
+# ------------------------------------------------------------ staging and the job
+
+
+def _flow_inputs(spark, tables_dir):
+    """Loaded rows, their release, and the credit portfolio the transactions look up."""
+    loaded = _loaded(spark, tables_dir)
+    released = R.release_parked(loaded)
+    return loaded, released, portfolio_plan.credit_portfolio(spark, tables_dir)
+
+
+def stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One staged order per receipt and file."""
+    return RF.stage_orders(_loaded(spark, tables_dir), read_table(spark, tables_dir, "ref_codes"))
+
+
+def _transactions(spark, tables_dir):
+    loaded, released, portfolio = _flow_inputs(spark, tables_dir)
+    return RF.stage_transactions(RF.classified_movements(loaded, released), portfolio)
+
+
+def keep_last_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged receipt transactions reduced to the highest sequence per transaction key."""
+    txns, _assignments = _transactions(spark, tables_dir)
+    return RF.keep_last_transaction(txns)
+
+
+def receipt_batch_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per receipt file: rows loaded, without broker, without policy."""
+    txns, _ = _transactions(spark, tables_dir)
+    return RF.batch_status_counts(_loaded(spark, tables_dir), txns)
+
+
+def process_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published transactions of the whole receipt job over every file."""
+    store = TableStore(spark, new_run_dir(spark, "receipts"))
+    loaded_now = dt.datetime(2025, 1, 1, 6, 0, 0)
+    out = receipt_job.run_receipt_job(
+        _raw(spark, tables_dir),
+        read_table(spark, tables_dir, "ref_codes"),
+        portfolio_plan.credit_portfolio(spark, tables_dir),
+        store,
+        loaded_now,
+    )
+    return out
