@@ -484,23 +484,32 @@ def apply_surety(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, Dat
 
 
 def apply_wave(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Next portfolio after one movement per policy, and the movements' outcomes."""
+    """Next portfolio after one movement per policy, and the movements' outcomes.
+
+    Only the rule sets that have movements in this wave are planned (a count
+    per movement kind, at most four rows, decides).
+    """
+    is_renewal = _eq(F.col("movement_type"), F.lit(RENEWAL))
+    group = F.when(F.col("kind") == SURETY, F.lit("surety")).when(is_renewal, F.lit("renewal")).otherwise(F.lit("upsert"))
+    present = {r[0] for r in moves.select(group.alias("g")).distinct().collect()}
     mk = moves.select(F.col("policy_key").alias("__pk")).distinct()
     untouched = portfolio.join(mk, portfolio["policy_key"] == mk["__pk"], "left_anti")
     parts, outcomes = [untouched], []
     credit = moves.filter(F.col("kind") == CREDIT)
-    for fn, mv in (
-        (apply_credit_upserts, credit.filter(~_eq(F.col("movement_type"), F.lit(RENEWAL)))),
-        (apply_credit_renewals, credit.filter(_eq(F.col("movement_type"), F.lit(RENEWAL)))),
-        (apply_surety, moves.filter(F.col("kind") == SURETY)),
+    for name, fn, mv in (
+        ("upsert", apply_credit_upserts, credit.filter(~is_renewal)),
+        ("renewal", apply_credit_renewals, credit.filter(is_renewal)),
+        ("surety", apply_surety, moves.filter(F.col("kind") == SURETY)),
     ):
+        if name not in present:
+            continue
         rows, outcome = fn(portfolio, mv)
         parts.append(rows)
         outcomes.append(outcome)
     nxt = parts[0]
     for p in parts[1:]:
         nxt = nxt.unionByName(p)
-    out = outcomes[0]
+    out = outcomes[0] if outcomes else moves.select("batch_name", "line_no", F.lit("no_effect").alias("outcome"))
     for o in outcomes[1:]:
         out = out.unionByName(o)
     return nxt, out
