@@ -79,8 +79,13 @@ class TableStore:
         )
         batches = list(batches)
         stored = self.read(name)
+        # Only this run's partitions are looked at (partition pruning), so the
+        # check does not grow with the table's history.
         written = (
-            {r["batch_name"] for r in stored.select("batch_name").distinct().collect()}
+            {
+                r["batch_name"]
+                for r in stored.filter(F.col("batch_name").isin(*batches)).select("batch_name").distinct().collect()
+            }
             if stored is not None and batches
             else set()
         )
