@@ -44,11 +44,10 @@ the movement broker's row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerledger.functions import parsing as P
-from brokerledger.functions.joins import number_within
 from brokerledger.operators import movements as M
 
 CREDIT, SURETY = "credit", "surety"
@@ -177,8 +176,14 @@ def surety_movement_rows(raw: DataFrame, ref_codes: DataFrame) -> DataFrame:
 
 
 def number_waves(pending: DataFrame) -> DataFrame:
-    """Number each policy's movements 1..n in (file, line) order (column ``wave``)."""
-    return number_within(pending, ["policy_key"], ["batch_name", "line_no"], "wave")
+    """Number each policy's movements 1..n in (file, line) order (column ``wave``).
+
+    The order matters, so this is an ordered window per policy; a policy's
+    movements in one run are few (its wave count), unlike the rows of a hot
+    receipt or broker group.
+    """
+    w = Window.partitionBy("policy_key").orderBy("batch_name", "line_no")
+    return pending.withColumn("wave", F.row_number().over(w))
 
 
 def _m(c: str) -> Column:
@@ -324,8 +329,7 @@ def rank_renewal_brokers(portfolio: DataFrame) -> DataFrame:
     wanted = F.when(F.col("__has_t") == 1, F.lit(TRANSFER)).otherwise(F.lit(ACTIVE))
     src = r.filter(_eq(F.col("year"), F.col("__y")) & (F.col("active") == wanted))
     src = src.select("policy_key", "product_line", "policy", F.col("__y").alias("latest_year"), "broker_key", "active").distinct()
-    src = number_within(src, ["policy_key"], [F.col("broker_key").desc()], "rank")
-    return src
+    return src.withColumn("rank", F.row_number().over(Window.partitionBy("policy_key").orderBy(F.col("broker_key").desc())))
 
 
 def apply_credit_renewals(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:

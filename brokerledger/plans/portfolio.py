@@ -93,13 +93,15 @@ def _write_index(store: TableStore, index: DataFrame) -> DataFrame:
 VERSIONS = "portfolio_versions"
 
 
-def current_portfolio(store: TableStore) -> DataFrame | None:
-    """The latest published portfolio version, or None before the first run."""
+def current_portfolio(store: TableStore, before: str | None = None) -> DataFrame | None:
+    """The latest published portfolio version (older than ``before`` when given), or None."""
     index = store.read(VERSIONS)
     if index is None:
         return None
+    if before is not None:
+        index = index.filter(F.col("version") < F.lit(before))
     latest = index.orderBy(F.col("version").desc()).first()
-    return store.spark.read.parquet(latest["path"])
+    return None if latest is None else store.spark.read.parquet(latest["path"])
 
 
 def publish_portfolio(store: TableStore, portfolio: DataFrame, version: str) -> DataFrame:
@@ -109,7 +111,9 @@ def publish_portfolio(store: TableStore, portfolio: DataFrame, version: str) ->
     disturbed; the index row is written last.
     """
     path = store.path(f"portfolio/version={version}")
-    portfolio.write.mode("errorifexists").parquet(path)
+    # A version is written once; the same version again only comes from a
+    # rerun of the same files after a failure, which rewrites it whole.
+    portfolio.write.mode("overwrite").parquet(path)
     row = store.spark.createDataFrame([(version, path)], "version string, path string")
     store.append(VERSIONS, row)
     return store.spark.read.parquet(path)
@@ -122,12 +126,18 @@ def run_movement_job(
     store: TableStore,
     day: dt.date,
     portfolio: DataFrame | None = None,
+    version: str | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Process the movement files given; returns (portfolio, history, outcomes) as stored."""
+    """Process the movement files given; returns (portfolio, history, outcomes) as stored.
+
+    ``version`` names the portfolio version this run publishes; the run starts
+    from the latest version older than it, so rerunning the same files after
+    a failure gives the same portfolio.
+    """
     spark = store.spark
     started = dt.datetime.now()
     if portfolio is None:
-        portfolio = current_portfolio(store)
+        portfolio = current_portfolio(store, before=version)
     if portfolio is None:
         portfolio = PF.empty_portfolio(spark)
     snapshot(store, portfolio, day)
@@ -140,7 +150,7 @@ def run_movement_job(
         nxt, outcomes = PF.apply_movements(portfolio, applicable(history), cut=checkpointed)
         outcomes = checkpointed(outcomes)
         store.replace_batches(OUTCOMES, outcomes, batches)
-        nxt = publish_portfolio(store, nxt, f"{started:%Y%m%d%H%M%S%f}")
+        nxt = publish_portfolio(store, nxt, version or f"{started:%Y%m%d%H%M%S%f}")
         applied = outcomes.select(F.col("batch_name").alias("__b"), F.col("line_no").alias("__l")).distinct()
         hist = history.join(
             applied, (history["batch_name"] == applied["__b"]) & (history["line_no"] == applied["__l"]), "left"
