@@ -24,6 +24,7 @@ def test_duplicate_keys_match_reference_sql(spark, tables):
 
 
 def test_each_grant_kind(spark):
+    # User names and grants here are made up for the test.
     links = spark.createDataFrame(
         [(1, 1, 7, "boss"), (1, 2, 7, "boss"), (2, 2, 7, "mid"), (3, 3, 7, None), (3, 4, 7, None), (None, None, 7, None)],
         "ancestor_position long, descendant_position long, period_id long, holder_user string",

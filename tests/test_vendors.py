@@ -14,6 +14,7 @@ LIVE = dt.datetime(2200, 1, 1)
 
 
 def test_chilean_tax_ids(spark):
+    # Tax ids here are made up for the test.
     rows = [(1, "111111111", 151), (2, "11111111-1", 151), (3, "111111111", 116), (4, None, 151), (5, "7", 151)]
     df = spark.createDataFrame(rows, "broker_id long, tax_id string, country_id int")
     got = {r.broker_id: (r.tax_id, r.changed) for r in V.normalize_tax_ids(df).collect()}
@@ -86,6 +87,7 @@ def test_vendor_records_widths_and_modes(spark, tables):
 
 
 def test_queue_replacement(spark):
+    # Host codes and tax ids here are made up for the test.
     cols = "host_code string, entity string, tax_id string, change_type string, status string"
     queue = spark.createDataFrame(
         [("H1", "CE01", "a", "new", V.PENDING_VENDOR), ("H1", "CE01", "a", "new", V.SENT_VENDOR),
@@ -117,6 +119,7 @@ def test_vendor_file_round_trip(spark, tables):
 
 
 def test_missing_master_records(spark):
+    # Broker codes, tax ids and host ids here are made up for the test.
     brokers = spark.createDataFrame(
         [
             (1, "0001", "0000", "T1", dt.date(2020, 1, 1), "H1", LIVE),
