@@ -72,7 +72,11 @@ class TableStore:
         """
         path = self.path(name)
         (
-            df.write.mode("overwrite")
+            # Rebalance on the file name: adaptive execution packs each file's
+            # rows into few output files and splits a very large file over
+            # several tasks, instead of every task writing a file per batch.
+            df.hint("rebalance", "batch_name")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_name")
             .parquet(path)
