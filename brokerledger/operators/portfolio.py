@@ -241,7 +241,8 @@ def apply_credit_upserts(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFr
     Returns the next rows of the touched policies and the outcome per
     movement (``inserted``, ``updated`` or ``no_effect``).
     """
-    rows = _attach(portfolio, moves)
+    attached = _attach(portfolio, moves)
+    rows = attached
     same_broker_start = _eq(F.col("broker_key"), _m("broker_key")) & _eq(F.col("start_date"), _m("start_date"))
     same_eff = _eq(F.col("effective_date"), _m("effective_date"))
     stands_in = (_m("movement_type") == MODIFICATION) & _eq(F.col("expiry_date"), _m("expiry_date"))
@@ -289,7 +290,7 @@ def apply_credit_upserts(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFr
     flags = per_policy.select(F.col("policy_key").alias("__pk"), "__exists", "__updates")
     mv = moves.join(flags, moves["policy_key"] == flags["__pk"], "left")
     to_insert = mv.filter(F.coalesce(F.col("__exists"), F.lit(0)) == 0).drop("__pk", "__exists", "__updates")
-    rates = inherit_rates(_attach(portfolio, moves), _m("broker_key"))
+    rates = inherit_rates(attached, _m("broker_key"))
     inserted = _row_from_movement(to_insert, rates)
     outcome = mv.select(
         "batch_name",
@@ -334,7 +335,8 @@ def rank_renewal_brokers(portfolio: DataFrame) -> DataFrame:
 
 def apply_credit_renewals(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply one renewal (type 2) per policy; returns next rows and outcomes."""
-    rows = renewal_sources(_attach(portfolio, moves))
+    attached = _attach(portfolio, moves)
+    rows = renewal_sources(attached)
     src = rows.filter(F.col("__source"))
     # Brokers that already hold a non-transfer row in the new year.
     in_new_year = (
@@ -395,7 +397,7 @@ def apply_credit_renewals(portfolio: DataFrame, moves: DataFrame) -> tuple[DataF
     kept = r2.select(*out)
     # 3. Other source brokers get a new-year row with the movement's share.
     ins = src.filter(~F.col("__has_new") & (F.col("active") != TRANSFER))
-    rates = inherit_rates(_attach(portfolio, moves), _m("broker_key"))
+    rates = inherit_rates(attached, _m("broker_key"))
     ins = ins.join(rates.withColumnRenamed("policy_key", "__pk"), ins["policy_key"] == F.col("__pk"), "left")
     new_rows = ins.select(
         "policy_key",
