@@ -134,3 +134,16 @@ def test_missing_master_records(spark):
     got = {r.broker_id: (r.missing_participant, r.missing_position, r.rejected_reason)
            for r in V.missing_master_records(brokers, participants, positions).collect()}
     assert got == {1: (True, False, None), 3: (True, True, "no start date")}
+
+
+def test_vendor_file_field_widths(spark, small_tables):
+    layouts = {
+        V.GENERAL_TAG: [w for _n, w in V.GENERAL_LAYOUT],
+        V.BANK_TAG: [w for _n, w in V.BANK_LAYOUT],
+        V.COMPANY_TAG: [w for _n, w in V.COMPANY_LAYOUT],
+    }
+    lines = [r.line for r in Q.export_vendor_file(spark, small_tables).orderBy("pos").collect()]
+    assert lines[0].split(";")[0] == V.HEADER_TAG and len(lines[0].split(";")[2]) == 14
+    for line in lines[1:-1]:
+        parts = line.split(";")
+        assert [len(p) for p in parts[1:]] == layouts[parts[0]], parts[0]
