@@ -82,6 +82,9 @@ class TreeBuilder(HTMLParser):
         if depth:
             self.close_to(depth)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)  # HTML has no marked sections
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return

@@ -62,7 +62,7 @@ def features(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     c = np.where(letter, codes, 0)[keep].astype(np.uint64)
     part = part[keep]
     c = np.concatenate([np.zeros(1, np.uint64), c])
-    part = np.concatenate([part[:1], part])
+    part = np.concatenate([np.zeros(1, np.int32), part])
     pair = c[:-1] * np.uint64(1 << 21) + c[1:]
     triple = pair[:-1] * np.uint64(1 << 21) + c[2:]
     inner = c[1:-1] != 0  # a gap in the middle would join two words
