@@ -95,7 +95,8 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
     name_type = texts.schema["name"].dataType.simpleString()
     chunks = texts.mapInArrow(_hash_chunks, f"name {name_type}, key long, start long, end long").checkpoint()
     place = F.struct("name", "start")
-    firsts = chunks.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Written out, so that the joins below read a plain table and Spark can split a chunk that very many share.
+    firsts = chunks.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     wanted = (
         chunks.join(firsts, "key")
         .select("name", F.struct("key", "start", "end", (place == F.col("first")).alias("stays")).alias("span"))
@@ -107,7 +108,7 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
         .mapInArrow(_fetch_chunks, f"name {name_type}, span {span_type}, chunk string")
         .checkpoint()
     )
-    kept = fetched.where("span.stays").groupBy("span.key").agg(F.first("chunk").alias("kept"))
+    kept = fetched.where("span.stays").groupBy("span.key").agg(F.first("chunk").alias("kept")).checkpoint()
     copies = fetched.where("not span.stays").join(kept, F.col("span.key") == kept["key"]).where("chunk = kept")
     return copies.groupBy("name").agg(F.collect_set(F.struct("span.start", "span.end")).alias("spans"))
 
