@@ -87,13 +87,13 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     return pages.select("page_id", html_text.extract_text("html").alias("text"))
 
 
-# Wanted share of tokens in the training mix, by the class that the labels table gives a document.
-DOMAIN_WEIGHTS = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
+# Wanted share of tokens in the training mix, by the quality that the labels table gives a document.
+DOMAIN_WEIGHTS = {"good": 0.95, "poor": 0.05}
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``domain`` from the quality and toxicity labels."""
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    """``doc_id`` and ``domain`` from the quality labels."""
+    domain = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
     return labels.select("doc_id", domain.alias("domain"))
 
 
