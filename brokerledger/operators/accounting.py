@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerledger.functions.joins import maybe_broadcast
 
 # Credit names that are booked.
 BOOKED_CREDIT_NAMES = (
@@ -52,7 +51,6 @@ ENTRY_COLUMNS = [
     "currency",
 ]
 # Key under which a sent entry is never sent again in the same period.
-RESEND_KEY = ["period_id", "order_id", "order_line", "subline"]
 # Key whose repetition marks a resent entry.
 REPEAT_KEY = ["order_id", "movement_type", "risk_code"]
 
@@ -73,7 +71,7 @@ def accounting_entries(credits: DataFrame, periods: DataFrame) -> DataFrame:
     Besides the extract columns the entries carry the keys the ledger needs
     (position, movement type, risk, order line and subline).
     """
-    known = maybe_broadcast(periods.select(F.col("period_id").alias("__pid")).distinct())
+    known = periods.select(F.col("period_id").alias("__pid")).distinct()
     kept = credits.filter(booked(credits)).join(known, F.col("period_id") == F.col("__pid"), "left_semi")
     return kept.select(
         "credit_id",
@@ -97,20 +95,11 @@ def accounting_entries(credits: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def not_yet_sent(entries: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Entries whose (period, order, line, subline) was not sent before.
-
-    Written as an anti-join on the same columns on both sides; NULL keys
-    never match, so such entries are always exported.
-    """
+    """Entries whose credit was not sent before; a credit id is unique and never NULL."""
     if ledger is None:
         return entries
-    sent = ledger.filter(F.col("status").isin(SENT, RESENT)).select(
-        *[F.col(k).alias(f"__s_{k}") for k in RESEND_KEY]
-    )
-    cond = F.lit(True)
-    for k in RESEND_KEY:
-        cond = cond & (entries[k] == sent[f"__s_{k}"])
-    return entries.join(sent, cond, "left_anti")
+    sent = ledger.filter(F.col("status").isin(SENT, RESENT)).select("credit_id")
+    return entries.join(sent, "credit_id", "left_anti")
 
 
 def sent_rows(entries: DataFrame, run_id: str, now) -> DataFrame:

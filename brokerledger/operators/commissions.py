@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerledger.functions import parsing as P
-from brokerledger.functions.joins import dense_ids, lookup_join, number_within
+from brokerledger.functions.joins import dense_ids, number_within
 
 # Width of a commission line; shorter lines are rejected, longer ones cut.
 LINE_WIDTH = 148
@@ -166,7 +166,7 @@ def correct_country(decoded: DataFrame, brokers: DataFrame) -> DataFrame:
     b = live_brokers(brokers).select(
         "broker_code", "sub_code", F.col("country_id").alias("__broker_country")
     )
-    j = lookup_join(decoded, b, ["broker_code", "sub_code"], "left")
+    j = decoded.join(b, ["broker_code", "sub_code"], "left")
     change = (
         F.col("country_id").isNotNull()
         & F.col("__broker_country").isin(BROKER_COUNTRY_OVERRIDES)
@@ -249,7 +249,7 @@ def settlement_header(sent: DataFrame, brokers: DataFrame) -> DataFrame:
         broker_display_name().alias("broker_name"),
         "position_id",
     )
-    j = lookup_join(agg, b, ["broker_code", "sub_code"], "left")
+    j = agg.join(b, ["broker_code", "sub_code"], "left")
     return j.select(
         *HEADER_KEY,
         "broker_name",
@@ -323,14 +323,9 @@ def assign_period(months: DataFrame, periods: DataFrame, calendar: str = MONTHLY
             )
         ).alias("month_start"),
     )
-    m = months.withColumn("month_start", P.month_first_day("close_month"))
-    j = lookup_join(m, cand, "month_start", "left").filter(
-        F.col("period_id").isNull()
-        | (
-            (F.col("start_date") >= F.col("month_start"))
-            & (F.col("end_date") <= F.add_months("month_start", 1))
-        )
-    )
+    m = months.withColumn("__month", P.month_first_day("close_month"))
+    within = (F.col("start_date") >= F.col("__month")) & (F.col("end_date") <= F.add_months("__month", 1))
+    j = m.join(cand, (m["__month"] == cand["month_start"]) & within, "left")
     g = j.groupBy("close_month").agg(
         F.count("period_id").alias("__n"), F.max("period_id").alias("period_id")
     )
@@ -377,17 +372,15 @@ def settlement_detail(
         .groupBy("__cc")
         .agg(F.min("country_name").alias("country_name"))
     )
-    d = lookup_join(sent_with_ids, b, ["broker_code", "sub_code"], "left")
-    d = lookup_join(d, entities, ["country_id"], "left")
-    d = lookup_join(
-        d.withColumn("__cc", F.col("country_id").cast("string")), countries, ["__cc"], "left"
-    ).drop("__cc")
+    d = sent_with_ids.join(b, ["broker_code", "sub_code"], "left")
+    d = d.join(entities, ["country_id"], "left")
+    d = d.withColumn("__cc", F.col("country_id").cast("string")).join(countries, ["__cc"], "left").drop("__cc")
     if holders is not None:
         h = holders.select(F.col("num_poliza").alias("policy"), F.col("tomador").alias("holder_name"))
-        d = lookup_join(d, h, ["policy"], "left")
+        d = d.join(h, ["policy"], "left")
     else:
         d = d.withColumn("holder_name", F.lit(None).cast("string"))
-    d = lookup_join(d, month_periods, ["close_month"], "left")
+    d = d.join(month_periods, ["close_month"], "left")
     d = label_codes(d)
     last_day = P.month_last_day("close_month")
     return d.select(

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerledger.functions import parsing as P
-from brokerledger.functions.joins import maybe_broadcast
 
 
 
@@ -171,7 +170,7 @@ def admitted_countries(ref_codes: DataFrame) -> DataFrame:
 def country_status(df: DataFrame, ref_codes: DataFrame, country: str = "idpais") -> DataFrame:
     """Add ``status``: pending when the country is a province or admitted, else a country error."""
     cid = P.trimmed_int(country)
-    admitted = maybe_broadcast(admitted_countries(ref_codes))
+    admitted = admitted_countries(ref_codes)
     tagged = df.withColumn("__cid", cid)
     j = tagged.join(admitted, tagged["__cid"] == admitted["__admitted"], "left")
     ok = F.col("__cid").between(*PROVINCE_IDS) | F.col("__admitted").isNotNull()

@@ -4,7 +4,7 @@ The portfolio says which broker holds which policy (credit) or bond (surety),
 for which policy year, from when to when and with what share. Movements
 arrive in daily files and change it in file order; each movement only looks
 at rows of its own policy (credit: product line and policy; surety: policy
-and bond), so policies are independent of each other.
+bond and host bond), so policies are independent of each other.
 
 That makes the job set-based: every policy's pending movements are numbered
 in (file, line) order, and wave ``k`` applies the ``k``-th movement of every
@@ -44,6 +44,8 @@ the movement broker's row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,28 +92,27 @@ PORTFOLIO_SCHEMA = (
 MOVEMENT_COLUMNS = PORTFOLIO_COLUMNS + ["batch_name", "line_no", "movement_type", "status"]
 
 
-def policy_key(kind: str, product_line: Column, policy: Column, bond: Column) -> Column:
-    """One text key per independent unit: credit policy, or surety policy and bond."""
-    return F.concat_ws("|", F.lit(kind), product_line, policy, bond.cast("string"))
+def policy_key(kind: str, product_line: Column, policy: Column, *bonds: Column) -> Column:
+    """One text key per independent unit: credit policy, or surety policy, bond and host bond."""
+    parts = [F.coalesce(bond.cast("string"), F.lit("")) for bond in bonds]
+    return F.concat_ws("|", F.lit(kind), product_line, policy, *parts)
 
 
 def credit_movement_rows(raw: DataFrame, ref_codes: DataFrame) -> DataFrame:
     """Typed credit movements in portfolio shape, with type, status, file and line.
 
-    A broker's first row takes its special rates from the movement's internal
-    and external rate fields; later rows inherit them (see ``inherit_rates``).
+    Movements bring no special rates: a new row inherits them from an earlier row of
+    its broker, or has none (see ``inherit_rates``).
     """
     typed = M.country_status(raw, ref_codes).select(
         "batch_name",
         "line_no",
         *M.credit_columns(),
         *M.interval_columns(),
-        P.guarded_decimal("porc_tasa_int", 30, 3).alias("feed_issue_rate"),
-        P.guarded_decimal("porc_tasa_ext", 30, 3).alias("feed_renewal_rate"),
         "status",
     )
     return typed.select(
-        policy_key(CREDIT, F.col("product_line"), F.col("policy"), F.lit(None)).alias("policy_key"),
+        policy_key(CREDIT, F.col("product_line"), F.col("policy")).alias("policy_key"),
         F.lit(CREDIT).alias("kind"),
         "product_line",
         "policy",
@@ -125,8 +126,8 @@ def credit_movement_rows(raw: DataFrame, ref_codes: DataFrame) -> DataFrame:
         "share",
         "start_date",
         "end_date",
-        F.nullif(F.col("feed_issue_rate"), F.lit(0)).cast("decimal(30,3)").alias("special_issue_rate"),
-        F.nullif(F.col("feed_renewal_rate"), F.lit(0)).cast("decimal(30,3)").alias("special_renewal_rate"),
+        F.lit(None).cast("decimal(30,3)").alias("special_issue_rate"),
+        F.lit(None).cast("decimal(30,3)").alias("special_renewal_rate"),
         F.lit("").alias("holder_name"),
         "country_id",
         F.when(F.col("start_date") == F.col("end_date"), F.lit(ZERO_LENGTH)).otherwise(F.lit(ACTIVE)).alias("active"),
@@ -147,7 +148,7 @@ def surety_movement_rows(raw: DataFrame, ref_codes: DataFrame) -> DataFrame:
     )
     policy = F.col("policy").cast("string")
     return t.select(
-        policy_key(SURETY, F.col("product_line"), policy, F.col("bond")).alias("policy_key"),
+        policy_key(SURETY, F.col("product_line"), policy, F.col("bond"), F.col("host_bond")).alias("policy_key"),
         F.lit(SURETY).alias("kind"),
         "product_line",
         policy.alias("policy"),
@@ -204,6 +205,8 @@ def _eq(a: Column, b: Column) -> Column:
 def inherit_rates(rows: DataFrame, broker: Column) -> DataFrame:
     """Per policy: the two special rates of ``broker``'s latest-expiring row; zero becomes NULL.
 
+    Of rows that expire on one day, the one that starts and was written last counts.
+
     ``rows`` are portfolio rows with the movement attached (``m_*``).
     """
     mine = rows.filter(_eq(F.col("broker_key"), broker))
@@ -213,7 +216,7 @@ def inherit_rates(rows: DataFrame, broker: Column) -> DataFrame:
                 F.nullif(F.col("special_issue_rate"), F.lit(0)).alias("issue"),
                 F.nullif(F.col("special_renewal_rate"), F.lit(0)).alias("renewal"),
             ),
-            F.col("expiry_date"),
+            F.struct("expiry_date", "start_date", "source_batch", "source_line"),
         ).alias("__rates")
     )
 
@@ -489,18 +492,19 @@ def apply_surety(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, Dat
     return kept.unionByName(inserted), outcome
 
 
-def apply_wave(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Next portfolio after one movement per policy, and the movements' outcomes.
+def rule_set() -> Column:
+    """Which set of rules a movement follows."""
+    is_renewal = _eq(F.col("movement_type"), F.lit(RENEWAL))
+    return F.when(F.col("kind") == SURETY, F.lit("surety")).when(is_renewal, F.lit("renewal")).otherwise(F.lit("upsert"))
+
 
-    Only the rule sets that have movements in this wave are planned (a count
-    per movement kind, at most four rows, decides).
+def apply_wave(portfolio: DataFrame, moves: DataFrame, present: set[str]) -> tuple[DataFrame, DataFrame]:
+    """Next rows of the policies in ``portfolio`` after one movement of each, and the movements' outcomes.
+
+    Every policy in ``portfolio`` has a movement. Only the rule sets in ``present`` are planned.
     """
     is_renewal = _eq(F.col("movement_type"), F.lit(RENEWAL))
-    group = F.when(F.col("kind") == SURETY, F.lit("surety")).when(is_renewal, F.lit("renewal")).otherwise(F.lit("upsert"))
-    present = {r[0] for r in moves.select(group.alias("g")).distinct().collect()}
-    mk = moves.select(F.col("policy_key").alias("__pk")).distinct()
-    untouched = portfolio.join(mk, portfolio["policy_key"] == mk["__pk"], "left_anti")
-    parts, outcomes = [untouched], []
+    parts, outcomes = [], []
     credit = moves.filter(F.col("kind") == CREDIT)
     for name, fn, mv in (
         ("upsert", apply_credit_upserts, credit.filter(~is_renewal)),
@@ -528,6 +532,9 @@ def empty_portfolio(spark) -> DataFrame:
 def apply_movements(portfolio: DataFrame, pending: DataFrame, cut=None) -> tuple[DataFrame, DataFrame]:
     """Apply all pending movements wave by wave.
 
+    Policies without a movement are set aside at once, and each other policy after its
+    last movement, so a wave only reads and stores rows that it can still change.
+
     ``pending`` holds movement rows (portfolio shape plus file, line, type
     and status) that passed the country check. ``cut`` stores a DataFrame and
     returns it read back (or checkpointed); it is called after every wave so
@@ -537,17 +544,25 @@ def apply_movements(portfolio: DataFrame, pending: DataFrame, cut=None) -> tuple
     numbered = number_waves(pending)
     if cut is not None:
         numbered = cut(numbered)
-    waves = numbered.agg(F.max("wave")).first()[0] or 0
+    present: dict[int, set[str]] = {}
+    for row in numbered.select("wave", rule_set().alias("rules")).distinct().collect():
+        present.setdefault(row["wave"], set()).add(row["rules"])
+    last = numbered.groupBy("policy_key").agg(F.max("wave").alias("__last"))
+    done = [portfolio.join(last, "policy_key", "left_anti").select(*PORTFOLIO_COLUMNS)]
+    moving = portfolio.join(last, "policy_key", "left_semi").select(*PORTFOLIO_COLUMNS)
     outcomes = None
-    for w in range(1, waves + 1):
+    for w in sorted(present):
         moves = numbered.filter(F.col("wave") == w).drop("wave")
-        portfolio, outcome = apply_wave(portfolio, moves)
+        changed, outcome = apply_wave(moving, moves, present[w])
+        changed = changed.join(last, "policy_key")
         if cut is not None:
-            portfolio = cut(portfolio)
+            changed = cut(changed)
+        done.append(changed.filter(F.col("__last") == w).select(*PORTFOLIO_COLUMNS))
+        moving = changed.filter(F.col("__last") > w).select(*PORTFOLIO_COLUMNS)
         outcomes = outcome if outcomes is None else outcomes.unionByName(outcome)
     if outcomes is None:
         outcomes = pending.select("batch_name", "line_no", F.lit("no_effect").alias("outcome")).limit(0)
-    return portfolio, outcomes
+    return reduce(DataFrame.unionByName, done), outcomes
 
 
 def shift_transfers(portfolio: DataFrame, moves: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerledger.functions import parsing as P
-from brokerledger.functions.joins import lookup_join
 
 RECEIPT_FIELDS = [
     "fecha_datos",

@@ -32,24 +32,6 @@ def position_holders(links: DataFrame) -> DataFrame:
     ).select("period_id", F.col("ancestor_position").alias("position"), F.col("holder_user").alias("holder")).distinct()
 
 
-# Largest number of users with an ALL grant; they are a handful of auditors.
-MAX_ALL_USERS = 10_000
-
-
-def all_grant_users(live: DataFrame) -> list[str]:
-    """Users with a live ALL grant, a small list checked against its bound."""
-    users = (
-        live.filter(F.col("grant_type") == ALL_GRANT)
-        .select("user_name")
-        .distinct()
-        .limit(MAX_ALL_USERS + 1)
-        .collect()
-    )
-    if len(users) > MAX_ALL_USERS:
-        raise ValueError(f"more than {MAX_ALL_USERS} users hold an ALL grant")
-    return sorted(r[0] for r in users)
-
-
 def visible_positions(grants: DataFrame, links: DataFrame, now) -> DataFrame:
     """Distinct (user, period, position) pairs a user may see."""
     holders = position_holders(links)
@@ -72,15 +54,10 @@ def visible_positions(grants: DataFrame, links: DataFrame, now) -> DataFrame:
     seen = roots.join(tree, (roots["period_id"] == tree["__p"]) & (roots["__a"] == tree["__anc"]), "inner").select(
         "user_name", "period_id", "position"
     )
-    out = seen
-    all_users = all_grant_users(live)
-    if all_users:
-        # Each position of each period, once per user with a live ALL grant.
-        every = links.select("period_id", F.col("descendant_position").alias("position")).distinct()
-        everything = every.select(
-            F.explode(F.array(*[F.lit(u) for u in all_users])).alias("user_name"), "period_id", "position"
-        )
-        out = out.unionByName(everything)
+    # A user with a live ALL grant sees each position of each period.
+    every = links.select("period_id", F.col("descendant_position").alias("position")).distinct()
+    auditors = live.filter(F.col("grant_type") == ALL_GRANT).select("user_name").distinct()
+    out = seen.unionByName(auditors.crossJoin(every))
     out = out.distinct()
     return out.filter(F.col("position").isNotNull() & F.col("period_id").isNotNull())
 

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerledger.functions import parsing as P
-from brokerledger.functions.joins import lookup_join, maybe_broadcast
 
 PENDING_VENDOR = "PTE_ENVIO"
 SENT_VENDOR = "ENVIADO"
@@ -108,7 +107,6 @@ def expand_vendor_entities(
         "payment_type",
         "branch",
     )
-    s = maybe_broadcast(s)
     j = b.join(s, (b["__bu"] == s["__sbu"]) & (b["__ch"] == s["__sch"]), "inner")
     return j.drop("__bu", "__ch", "__sbu", "__sch")
 
@@ -116,7 +114,7 @@ def expand_vendor_entities(
 def countries(ref_codes: DataFrame) -> DataFrame:
     """Country id -> ISO code and EU flag, one row per id."""
     c = ref_codes.filter(F.col("domain") == "country").select(
-        P.trimmed_int("code").alias("__country_id"),
+        F.col("code").alias("__country_id"),
         F.struct(F.col("iso_code").alias("iso"), F.col("is_eu").alias("eu")).alias("__v"),
     )
     c = c.filter(F.col("__country_id").isNotNull()).groupBy("__country_id").agg(F.min("__v").alias("__v"))
@@ -130,7 +128,7 @@ def with_broker_country(candidates: DataFrame, brokers: DataFrame, ref_codes: Da
     )
     j = candidates.join(b, candidates["broker_id"] == b["__bid"], "left").drop("__bid")
     c = countries(ref_codes)
-    j = lookup_join(j, c, j["country_id"] == c["__country_id"], "left")
+    j = j.join(c, j["country_id"].cast("string") == c["__country_id"], "left")
     return j.drop("__country_id")
 
 
@@ -210,7 +208,7 @@ def bank_columns(ref_codes: DataFrame, df: DataFrame, iban: str = "iban") -> Dat
     looked = (df["bank_key"] == b["__bank_key"]) & (df["country"] == b["__bank_country"]) & df[
         "country"
     ].isin("ES", "PT")
-    j = lookup_join(df, b, looked, "left")
+    j = df.join(b, looked, "left")
     name = F.when(F.col("iban").isNotNull(), F.coalesce(F.col("__bank_name"), F.lit(NO_BANK_NAME)))
     return j.withColumn("bank_name", name).drop("__bank_key", "__bank_country", "__bank_name")
 
@@ -222,7 +220,7 @@ def derive_bank_fields(brokers: DataFrame, ref_codes: DataFrame) -> DataFrame:
 
 def chilean_tax_id(tax_id: Column, country_id: Column) -> Column:
     """Chilean tax ids get a hyphen before the check character unless they have one."""
-    needs = (country_id == CHILE) & tax_id.isNotNull() & (F.length(tax_id) >= 2) & (
+    needs = (country_id == CHILE) & tax_id.isNotNull() & (tax_id != "") & (
         F.substring(tax_id, -2, 1) != "-"
     )
     fixed = F.concat(F.left(tax_id, F.length(tax_id) - 1), F.lit("-"), F.right(tax_id, F.lit(1)))
@@ -292,7 +290,7 @@ def vendor_records(
     )
     j = cand.join(b, cand["broker_id"] == b["__bid"], "inner").drop("__bid")
     c = countries(ref_codes)
-    j = lookup_join(j, c, j["country_id"] == c["__country_id"], "left").drop("__country_id")
+    j = j.join(c, j["country_id"].cast("string") == c["__country_id"], "left").drop("__country_id")
     j = bank_columns(ref_codes, j, "iban_in")
     j = j.withColumn("method", payment_method())
     changed = F.col("case") == "changed"

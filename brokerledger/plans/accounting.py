@@ -3,7 +3,7 @@
 ``close_period_job`` closes the periods present in the credits:
 
 1. booked credits of known periods become ledger entries;
-2. entries already sent for the same period, order, line and subline are
+2. entries of credits already sent are
    left out, so a second close exports nothing;
 3. the remaining entries are written as the extract
    ``COMMISSIONS_<yyyyMMdd_HHmmss>_CE01.csv`` (a folder of CSV parts with a
@@ -21,7 +21,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brokerledger.functions.joins import maybe_broadcast
 from brokerledger.operators import accounting as A
 from brokerledger.sources import ledger
 from brokerledger.sources.store import TableStore, new_run_dir
@@ -89,7 +88,7 @@ def accounting_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     entries = A.accounting_entries(_credits(spark, tables_dir), _periods(spark, tables_dir))
     starts = _periods(spark, tables_dir).groupBy("period_id").agg(F.min("start_date").alias("period_start"))
-    e = entries.join(maybe_broadcast(starts), "period_id", "left")
+    e = entries.join(starts, "period_id", "left")
     per = e.groupBy(*A.REPEAT_KEY, "period_start").agg(F.sum("amount").alias("__amt"))
     before = (
         Window.partitionBy(*A.REPEAT_KEY)

@@ -36,8 +36,10 @@ def _holders(spark, tables_dir) -> DataFrame:
 
 
 def read_commission_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every full-width commission line sliced into its 22 typed fields."""
-    decoded, _rejects = C.read_commission_feed(_lines(spark, tables_dir))
+    """Every full-width commission line sliced into its 22 typed fields; short lines are written as rejects."""
+    decoded, rejects = C.read_commission_feed(_lines(spark, tables_dir))
+    store = TableStore(spark, new_run_dir(spark, "commission-feed"))
+    store.overwrite("commission_rejects", rejects)
     return decoded
 
 
@@ -58,8 +60,11 @@ def correct_commission_country(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def commission_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One staged service-commission transaction per sent line."""
-    return C.commission_transactions(C.sent_lines(_lines(spark, tables_dir)))
+    """One staged service-commission transaction per sent line, written with its broker assignment beside it."""
+    sent = C.sent_lines(_lines(spark, tables_dir))
+    store = TableStore(spark, new_run_dir(spark, "commission-staging"))
+    store.overwrite("commission_assignments", C.commission_assignments(sent))
+    return store.overwrite("commission_transactions", C.commission_transactions(sent))
 
 
 def commission_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from brokerledger.functions.parsing import file_date
 from brokerledger.operators import movements as M
 from brokerledger.operators import portfolio as PF
+from brokerledger.operators.receipts import first_copy_per_file
 from brokerledger.sources import ledger
 from brokerledger.sources.store import TableStore, new_run_dir
 from brokerledger.sources.tables import read_table
@@ -41,8 +42,8 @@ RUN_DAY = dt.date(2025, 1, 1)
 
 def typed_movements(credit_raw: DataFrame, surety_raw: DataFrame, ref_codes: DataFrame) -> DataFrame:
     """Distinct lines of both feeds as typed movement rows with country status."""
-    credit = PF.credit_movement_rows(credit_raw.distinct(), ref_codes)
-    surety = PF.surety_movement_rows(surety_raw.distinct(), ref_codes)
+    credit = PF.credit_movement_rows(first_copy_per_file(credit_raw), ref_codes)
+    surety = PF.surety_movement_rows(first_copy_per_file(surety_raw), ref_codes)
     return credit.unionByName(surety)
 
 
@@ -200,11 +201,11 @@ def process_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _credit_moves(spark, tables_dir) -> DataFrame:
-    return PF.credit_movement_rows(_credit(spark, tables_dir).distinct(), _ref(spark, tables_dir))
+    return PF.credit_movement_rows(first_copy_per_file(_credit(spark, tables_dir)), _ref(spark, tables_dir))
 
 
 def _surety_moves(spark, tables_dir) -> DataFrame:
-    return PF.surety_movement_rows(_surety(spark, tables_dir).distinct(), _ref(spark, tables_dir))
+    return PF.surety_movement_rows(first_copy_per_file(_surety(spark, tables_dir)), _ref(spark, tables_dir))
 
 
 def upsert_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,19 +300,20 @@ def reconcile_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(portfolio, history)
 
 
-# Columns a sent movement must find in the portfolio to count as applied.
+# Columns a movement must find in the portfolio to count as applied.
 SURETY_APPLIED_KEY = ["policy", "bond", "effective_date", "expiry_date", "broker_key", "source_batch"]
-CREDIT_APPLIED_KEY = ["policy", "start_date", "end_date", "broker_code", "source_batch"]
+CREDIT_APPLIED_KEY = ["policy", "effective_date", "expiry_date", "broker_code", "source_batch"]
 
 
 def unapplied(history: DataFrame, portfolio: DataFrame, kind: str, batch: str | None = None) -> DataFrame:
-    """Sent movements of a file (all files when ``batch`` is None) with no matching portfolio row.
+    """Movements of a file (all files when ``batch`` is None) with no matching portfolio row.
 
-    Credit matches on policy, interval, broker code (without sub-code) and
+    Movements that were never applied, such as those of an unknown country, are
+    included. Credit matches on policy, effective and expiry date, broker code (without sub-code) and
     file; surety on policy, bond, dates, full broker code and file. Rows a
     later file overwrote also show up. Sorted by policy.
     """
-    h = history.filter((F.col("kind") == kind) & (F.col("status") == PF.SENT))
+    h = history.filter(F.col("kind") == kind)
     if batch is not None:
         h = h.filter(F.col("batch_name") == batch)
     h = h.withColumn("source_batch", F.col("batch_name"))

@@ -25,8 +25,12 @@ def _loaded(spark, tables_dir) -> DataFrame:
 
 
 def quarantine_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reason per receipt row: the first failing rule, NULL when valid."""
-    return R.quarantine_receipts(_raw(spark, tables_dir)).select("batch_name", "line_no", "reason")
+    """Reason per receipt row: the first failing rule, NULL when valid. Valid rows and rejects are written apart."""
+    tagged = R.quarantine_receipts(_raw(spark, tables_dir))
+    store = TableStore(spark, new_run_dir(spark, "receipt-quarantine"))
+    valid = store.overwrite("receipts_valid", tagged.filter(F.col("reason").isNull()))
+    rejects = store.overwrite("receipt_rejects", tagged.filter(F.col("reason").isNotNull()))
+    return valid.unionByName(rejects).select("batch_name", "line_no", "reason")
 
 
 def new_receipt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

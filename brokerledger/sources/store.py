@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters Spark escapes in partition folder names.
 _PARTITION_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
@@ -52,17 +53,30 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # File names such as 20240101.txt must stay text when read back from folder names.
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
+        """The stored table, or None if it was never written. Any other failure to read it is raised."""
         try:
-            return self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
-        except AnalysisException:
-            return None
+            found = self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+        if "batch_name" not in found.columns:
+            return found
+        # A file name such as 20240101 must stay text when it is read back from its folder's name.
+        kinds = [T.StructField(f.name, T.StringType()) if f.name == "batch_name" else f for f in found.schema]
+        return self.spark.read.schema(T.StructType(kinds)).parquet(self.path(name))
+
+    def _stored_batches(self, name: str, batches: list[str]) -> set[str]:
+        """Which of ``batches`` have rows in the table; only their partitions are read."""
+        stored = self.read(name)
+        if stored is None or not batches:
+            return set()
+        return {r[0] for r in stored.filter(F.col("batch_name").isin(*batches)).select("batch_name").distinct().collect()}
 
     def replace_batches(self, name: str, df: DataFrame, batches: Iterable[str]) -> None:
         """Write ``df`` so that each listed batch holds exactly its new rows.
@@ -70,7 +84,8 @@ class TableStore:
         ``df`` must carry ``batch_name``; ``batches`` are all batches being
         (re)processed, including those whose new output is empty.
         """
-        path = self.path(name)
+        path, batches = self.path(name), list(batches)
+        before = self._stored_batches(name, batches)
         (
             # Rebalance on the file name: adaptive execution packs each file's
             # rows into few output files and splits a very large file over
@@ -81,24 +96,13 @@ class TableStore:
             .partitionBy("batch_name")
             .parquet(path)
         )
-        batches = list(batches)
-        stored = self.read(name)
-        # Only this run's partitions are looked at (partition pruning), so the
-        # check does not grow with the table's history.
-        written = (
-            {
-                r["batch_name"]
-                for r in stored.filter(F.col("batch_name").isin(*batches)).select("batch_name").distinct().collect()
-            }
-            if stored is not None and batches
-            else set()
-        )
-        empty = [b for b in batches if b not in written]
-        if empty:
-            schema = df.drop("batch_name").schema
-            blank = self.spark.createDataFrame([], schema)
-            for b in empty:
-                blank.write.mode("overwrite").parquet(partition_dir(path, "batch_name", b))
+        # Dynamic overwrite leaves the partitions of files that now have no rows, and a
+        # table that never had any needs one empty part to be readable.
+        now = {r[0] for r in df.select("batch_name").distinct().collect()} if before else set()
+        cleared = sorted(before - now) or ([] if self.read(name) is not None else batches[:1])
+        blank = self.spark.createDataFrame([], df.drop("batch_name").schema)
+        for batch in cleared:
+            blank.write.mode("overwrite").parquet(partition_dir(path, "batch_name", batch))
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Write a whole table and return it read back (lineage cut)."""

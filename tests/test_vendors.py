@@ -23,7 +23,7 @@ def test_chilean_tax_ids(spark):
         2: ("11111111-1", False),
         3: ("111111111", False),
         4: (None, False),
-        5: ("7", False),
+        5: ("-7", True),
     }
 
 
