@@ -15,6 +15,8 @@ load one task).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -418,6 +420,23 @@ def settlement_detail(
     )
 
 
+CUBE_DIMENSIONS = (
+    "batch_name", "close_month", "company", "country_id", "product_line", "broker_code", "sub_code",
+    "commission_type", "movement_type", "currency",
+)
+CUBE_MEASURES = ("collected_amount", "collected_commission")
+
+
+def query_cube(facts: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sums of the chosen measures and number of lines per combination of the chosen dimensions."""
+    unknown = [*(set(dimensions) - set(CUBE_DIMENSIONS)), *(set(measures) - set(CUBE_MEASURES))]
+    if unknown:
+        raise ValueError(f"not a dimension or measure of the cube: {', '.join(sorted(unknown))}")
+    rows = facts.withColumn("product_line", F.substring("policy", 1, 3))
+    sums = [F.sum(m).cast("decimal(38,3)").alias(m) for m in dict.fromkeys(measures)]
+    return rows.groupBy(*dict.fromkeys(dimensions)).agg(*sums, F.count(F.lit(1)).alias("lines"))
+
+
 def settlement_cube(header: DataFrame) -> DataFrame:
     """Collected sums by month and currency, with month subtotals and a grand total."""
     return header.rollup("close_month", "currency").agg(

@@ -313,6 +313,12 @@ def _numeric_order(c: str) -> Column:
     return F.col(c).try_cast("decimal(38,6)")
 
 
+def releases() -> Column:
+    """Whether a movement is an issue that releases parked collections."""
+    movement, situation = F.col("tipo_mvto").try_cast("int"), F.col("situacion_recibo").try_cast("int")
+    return F.coalesce((movement == RELEASING_PAIR[0]) & (situation == RELEASING_PAIR[1]), F.lit(False))
+
+
 def release_parked(loaded: DataFrame) -> DataFrame:
     """For each parked collection, the first file at or after its own that releases it.
 
@@ -327,7 +333,7 @@ def release_parked(loaded: DataFrame) -> DataFrame:
     sit = F.col("situacion_recibo").try_cast("int")
     key = ["cod_operacion", "cod_riesgo"]
     parked = loaded.filter((mv == PARKED_PAIR[0]) & (sit == PARKED_PAIR[1]))
-    releasing = loaded.filter((mv == RELEASING_PAIR[0]) & (sit == RELEASING_PAIR[1]))
+    releasing = loaded.filter(releases())
 
     issue = releasing.groupBy(*key, F.col("batch_name").alias("released_batch")).agg(
         F.min_by(

@@ -7,7 +7,10 @@ the cluster's shared checkpoint folder and return the stored result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerledger.operators import commissions as C
@@ -118,7 +121,7 @@ def rerun_commission_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         _brokers(spark, tables_dir),
         read_table(spark, tables_dir, "ref_codes"),
         read_table(spark, tables_dir, "periods"),
-        _holders(spark, tables_dir),
+        _holders(spark, tables_dir).checkpoint(),  # merged once for all files
         store,
     )
     return header.select(
@@ -183,3 +186,39 @@ def settlement_report_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live monthly period lying within each close month."""
     return C.assign_period(C.close_months(_lines(spark, tables_dir)), read_table(spark, tables_dir, "periods"))
+
+
+def query_cube(
+    spark: SparkSession,
+    tables_dir: str,
+    dimensions: Sequence[str] = ("company", "commission_type", "country_id"),
+    measures: Sequence[str] = C.CUBE_MEASURES,
+) -> DataFrame:
+    """Sent commission lines summed by any dimensions and measures."""
+    facts = C.correct_country(C.sent_lines(_lines(spark, tables_dir)), _brokers(spark, tables_dir))
+    return C.query_cube(facts, dimensions, measures)
+
+
+def name_matches(pattern: str | None) -> Column:
+    """Whether a file's whole name matches: ``%`` is any text, ``_`` one character; no pattern matches all."""
+    wild = {"%": ".*", "_": "."}
+    body = "".join(wild.get(c) or re.escape(c) for c in (pattern or "").strip())
+    return F.col("batch_name").rlike(rf"(?s)\A{body}\z") if body else F.lit(True)
+
+
+def select_batches(spark: SparkSession, tables_dir: str, pattern: str | None = "%COMRM_PRD_202403%") -> DataFrame:
+    """The settlement report after the files that match ``pattern`` are settled again; other files stay untouched."""
+    store, header = _run(spark, tables_dir, "commission-selection")
+    chosen = _lines(spark, tables_dir).filter(name_matches(pattern))
+    if not chosen.isEmpty():
+        header = job.run_commission_job(
+            chosen,
+            _brokers(spark, tables_dir),
+            read_table(spark, tables_dir, "ref_codes"),
+            read_table(spark, tables_dir, "periods"),
+            _holders(spark, tables_dir),
+            store,
+        )
+    return header.select(
+        *C.HEADER_KEY, "collected_amount", "collected_commission", "line_count", name_matches(pattern).alias("rebuilt")
+    )

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerledger.operators import products as PR
 from brokerledger.operators import receipt_flow as RF
 from brokerledger.operators import receipts as R
 from brokerledger.plans import portfolio as portfolio_plan
@@ -141,3 +142,17 @@ def process_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
         loaded_now,
     )
     return out
+
+
+def carry_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table after every receipt file, with the flags of live orders carried over."""
+    return RF.carry_order_state(read_table(spark, tables_dir, "sales_orders"), _loaded(spark, tables_dir))
+
+
+def resolve_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product and business unit of every row of the four movement feeds."""
+    feeds_read = [
+        read_table(spark, tables_dir, name)
+        for name in ("receipt_movements", "commission_lines", "credit_movements", "surety_movements")
+    ]
+    return PR.name_products(PR.movement_products(*feeds_read), read_table(spark, tables_dir, "ref_codes"))
