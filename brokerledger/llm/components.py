@@ -20,7 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     empty result.
     """
     known = links.where("a is not null and b is not null and a <> b").select("a", "b")
-    both = known.union(known.select(F.col("b"), F.col("a"))).distinct().checkpoint()
+    # Both directions come from one reading of a link, so they agree even if the links are computed anew.
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("way")
+    both = known.select(ways).select("way.a", "way.b").distinct().checkpoint()
     labels = (
         both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
         .withColumnRenamed("a", "node").checkpoint()

@@ -167,7 +167,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
                 yield pd.DataFrame({"shard": np.full(len(held), shard), "fingerprint": held.view(np.int64)})
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
-        found = [*close_groups(frame["fingerprint"].to_numpy(np.int64).view(np.uint64), max_bits)]
+        # Sorted, so that a task that runs again reports the same links.
+        found = [*close_groups(np.unique(frame["fingerprint"].to_numpy(np.int64)).view(np.uint64), max_bits)]
         a, b = (np.concatenate([f[k] for f in found]).view(np.int64) for k in (0, 1))
         return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
