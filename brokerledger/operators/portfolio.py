@@ -91,6 +91,17 @@ PORTFOLIO_SCHEMA = (
 
 MOVEMENT_COLUMNS = PORTFOLIO_COLUMNS + ["batch_name", "line_no", "movement_type", "status"]
 
+# What is kept of every applied movement: its effect, the special rates a new row took
+# over, and the pending transfers it moved, as they were before.
+OUTCOME_TYPES = {
+    "batch_name": "string",
+    "line_no": "bigint",
+    "outcome": "string",
+    "special_issue_rate": "decimal(30,3)",
+    "special_renewal_rate": "decimal(30,3)",
+    "moved_transfers": "array<struct<broker_key:string,year:int,start_date:date,new_start_date:date>>",
+}
+
 
 def policy_key(kind: str, product_line: Column, policy: Column, *bonds: Column) -> Column:
     """One text key per independent unit: credit policy, or surety policy, bond and host bond."""
@@ -202,6 +213,41 @@ def _eq(a: Column, b: Column) -> Column:
     return F.coalesce(a == b, F.lit(False))
 
 
+def pending_transfers() -> Column:
+    """Aggregate of a policy's pending transfers, to report those that a modification moves."""
+    return F.collect_list(F.when(F.col("active") == TRANSFER, F.struct("broker_key", "year", "start_date")))
+
+
+def cut_short(movement_type: Column, stored_expiry: Column, expiry: Column) -> Column:
+    """Whether a movement is a modification that ends its broker's row earlier than stored."""
+    return (movement_type == MODIFICATION) & F.coalesce(stored_expiry > expiry, F.lit(False))
+
+
+def moved_transfers() -> Column:
+    """The transfers that the movement of a row moves, from its policy's ``__transfers`` and ``__stored_exp``."""
+    moved = F.transform(
+        "__transfers",
+        lambda t: F.struct(
+            t["broker_key"].alias("broker_key"), t["year"].alias("year"), t["start_date"].alias("start_date"),
+            F.date_add(F.col("expiry_date"), 1).alias("new_start_date"),
+        ),
+    )
+    return F.when(cut_short(F.col("movement_type"), F.col("__stored_exp"), F.col("expiry_date")), moved)
+
+
+def outcome_rows(moves: DataFrame, outcome: Column, rates: Column | None = None, moved: Column | None = None) -> DataFrame:
+    """One row per movement with the columns of ``OUTCOME_TYPES``."""
+    values = {
+        "batch_name": F.col("batch_name"),
+        "line_no": F.col("line_no"),
+        "outcome": outcome,
+        "special_issue_rate": F.lit(None) if rates is None else rates["issue"],
+        "special_renewal_rate": F.lit(None) if rates is None else rates["renewal"],
+        "moved_transfers": F.lit(None) if moved is None else moved,
+    }
+    return moves.select(*[values[name].cast(kind).alias(name) for name, kind in OUTCOME_TYPES.items()])
+
+
 def inherit_rates(rows: DataFrame, broker: Column) -> DataFrame:
     """Per policy: the two special rates of ``broker``'s latest-expiring row; zero becomes NULL.
 
@@ -221,21 +267,15 @@ def inherit_rates(rows: DataFrame, broker: Column) -> DataFrame:
     )
 
 
-def _row_from_movement(moves: DataFrame, rates: DataFrame | None) -> DataFrame:
-    """New portfolio rows straight from the movements, rates inherited when known."""
-    if rates is not None:
-        moves = moves.join(rates.withColumnRenamed("policy_key", "__pk"), moves["policy_key"] == F.col("__pk"), "left")
-        moves = moves.withColumns(
-            {
-                "special_issue_rate": F.when(F.col("__rates").isNotNull(), F.col("__rates.issue")).otherwise(
-                    F.col("special_issue_rate")
-                ),
-                "special_renewal_rate": F.when(F.col("__rates").isNotNull(), F.col("__rates.renewal")).otherwise(
-                    F.col("special_renewal_rate")
-                ),
-            }
+def _row_from_movement(moves: DataFrame) -> DataFrame:
+    """New portfolio rows straight from the movements, with the rates in ``__rates`` where there are any."""
+    inherited = {
+        f"special_{kind}_rate": F.when(F.col("__rates").isNotNull(), F.col(f"__rates.{kind}")).otherwise(
+            F.col(f"special_{kind}_rate")
         )
-    return moves.select(*PORTFOLIO_COLUMNS)
+        for kind in ("issue", "renewal")
+    }
+    return moves.withColumns(inherited).select(*PORTFOLIO_COLUMNS)
 
 
 def apply_credit_upserts(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -256,15 +296,11 @@ def apply_credit_upserts(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFr
         F.max(exists_row.cast("int")).alias("__exists"),
         F.max(update_row.cast("int")).alias("__updates"),
         F.max(F.when(stored_exp_row, F.col("expiry_date"))).alias("__stored_exp"),
+        pending_transfers().alias("__transfers"),
     )
-    rows = rows.join(per_policy, "policy_key", "left")
+    rows = rows.join(per_policy.drop("__transfers"), "policy_key", "left")
     # Type 3 first moves pending transfers when it shortens the expiry.
-    stored_exp = F.coalesce(F.col("__stored_exp"), _m("expiry_date"))
-    shift = (
-        (_m("movement_type") == MODIFICATION)
-        & F.coalesce(stored_exp > _m("expiry_date"), F.lit(False))
-        & (F.col("active") == TRANSFER)
-    )
+    shift = cut_short(_m("movement_type"), F.col("__stored_exp"), _m("expiry_date")) & (F.col("active") == TRANSFER)
     next_day = F.date_add(_m("expiry_date"), 1)
     upd = update_row & (F.col("__exists") == 1)
     new_active = F.when(_eq(_m("start_date"), _m("end_date")), F.lit(ZERO_LENGTH)).otherwise(F.lit(ACTIVE))
@@ -290,20 +326,12 @@ def apply_credit_upserts(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFr
     kept = rows.select(*out_cols)
     # Inserts: policies whose movement found no existing row (including
     # policies with no rows at all).
-    flags = per_policy.select(F.col("policy_key").alias("__pk"), "__exists", "__updates")
-    mv = moves.join(flags, moves["policy_key"] == flags["__pk"], "left")
-    to_insert = mv.filter(F.coalesce(F.col("__exists"), F.lit(0)) == 0).drop("__pk", "__exists", "__updates")
     rates = inherit_rates(attached, _m("broker_key"))
-    inserted = _row_from_movement(to_insert, rates)
-    outcome = mv.select(
-        "batch_name",
-        "line_no",
-        F.when(F.coalesce(F.col("__exists"), F.lit(0)) == 0, F.lit("inserted"))
-        .when(F.col("__updates") == 1, F.lit("updated"))
-        .otherwise(F.lit("no_effect"))
-        .alias("outcome"),
-    )
-    return kept.unionByName(inserted), outcome
+    mv = moves.join(per_policy, "policy_key", "left").join(rates, "policy_key", "left")
+    new = F.coalesce(F.col("__exists"), F.lit(0)) == 0
+    inserted = _row_from_movement(mv.filter(new))
+    outcome = F.when(new, "inserted").when(F.col("__updates") == 1, "updated").otherwise("no_effect")
+    return kept.unionByName(inserted), outcome_rows(mv, outcome, F.when(new, F.col("__rates")), moved_transfers())
 
 
 def renewal_sources(rows: DataFrame) -> DataFrame:
@@ -425,13 +453,12 @@ def apply_credit_renewals(portfolio: DataFrame, moves: DataFrame) -> tuple[DataF
         _m("batch_name").alias("source_batch"),
         _m("line_no").alias("source_line"),
     )
-    touched = src.groupBy("policy_key").agg(F.count(F.lit(1)).alias("__n"))
-    outcome = moves.join(touched, "policy_key", "left").select(
-        "batch_name",
-        "line_no",
-        F.when(F.col("__n").isNull(), F.lit("no_effect")).otherwise(F.lit("renewed")).alias("outcome"),
+    touched = src.groupBy("policy_key").agg(
+        F.count(F.lit(1)).alias("__n"), F.count_if(~F.col("__has_new") & (F.col("active") != TRANSFER)).alias("__new")
     )
-    return kept.unionByName(new_rows), outcome
+    mv = moves.join(touched, "policy_key", "left").join(rates, "policy_key", "left")
+    outcome = F.when(F.col("__n").isNull(), "no_effect").otherwise("renewed")
+    return kept.unionByName(new_rows), outcome_rows(mv, outcome, F.when(F.col("__new") > 0, F.col("__rates")))
 
 
 def apply_surety(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -444,13 +471,10 @@ def apply_surety(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, Dat
         F.max(same.cast("int")).alias("__exists"),
         F.max(has_dates.cast("int")).alias("__dated"),
         F.max(F.when(same, F.col("expiry_date"))).alias("__stored_exp"),
+        pending_transfers().alias("__transfers"),
     )
-    rows = rows.join(per_policy, "policy_key", "left")
-    shift = (
-        (_m("movement_type") == MODIFICATION)
-        & F.coalesce(F.coalesce(F.col("__stored_exp"), _m("expiry_date")) > _m("expiry_date"), F.lit(False))
-        & (F.col("active") == TRANSFER)
-    )
+    rows = rows.join(per_policy.drop("__transfers"), "policy_key", "left")
+    shift = cut_short(_m("movement_type"), F.col("__stored_exp"), _m("expiry_date")) & (F.col("active") == TRANSFER)
     upd = same
     values = {
         "end_date": _m("end_date"),
@@ -472,8 +496,7 @@ def apply_surety(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, Dat
             v = F.when(shift, F.date_add(_m("expiry_date"), 1)).otherwise(v)
         out.append(v.alias(c))
     kept = rows.select(*out)
-    flags = per_policy.select(F.col("policy_key").alias("__pk"), "__exists", "__dated")
-    mv = moves.join(flags, moves["policy_key"] == flags["__pk"], "left")
+    mv = moves.join(per_policy, "policy_key", "left")
     exists = F.coalesce(F.col("__exists"), F.lit(0)) == 1
     dated = F.coalesce(F.col("__dated"), F.lit(0)) == 1
     is_renewal = F.col("movement_type") == RENEWAL
@@ -481,15 +504,8 @@ def apply_surety(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, Dat
     # the movement broker's row when that broker has none there.
     insert = (~is_renewal & ~exists) | (is_renewal & dated & ~exists)
     inserted = mv.filter(insert).select(*PORTFOLIO_COLUMNS)
-    outcome = mv.select(
-        "batch_name",
-        "line_no",
-        F.when(is_renewal & ~dated, F.lit("no_effect"))
-        .when(exists, F.lit("updated"))
-        .otherwise(F.lit("inserted"))
-        .alias("outcome"),
-    )
-    return kept.unionByName(inserted), outcome
+    outcome = F.when(is_renewal & ~dated, "no_effect").when(exists, "updated").otherwise("inserted")
+    return kept.unionByName(inserted), outcome_rows(mv, outcome, moved=moved_transfers())
 
 
 def rule_set() -> Column:
@@ -519,27 +535,24 @@ def apply_wave(portfolio: DataFrame, moves: DataFrame, present: set[str]) -> tup
     nxt = parts[0]
     for p in parts[1:]:
         nxt = nxt.unionByName(p)
-    out = outcomes[0] if outcomes else moves.select("batch_name", "line_no", F.lit("no_effect").alias("outcome"))
-    for o in outcomes[1:]:
-        out = out.unionByName(o)
-    return nxt, out
+    return nxt, reduce(DataFrame.unionByName, outcomes)
 
 
 def empty_portfolio(spark) -> DataFrame:
     return spark.createDataFrame([], PORTFOLIO_SCHEMA)
 
 
-def apply_movements(portfolio: DataFrame, pending: DataFrame, cut=None) -> tuple[DataFrame, DataFrame]:
-    """Apply all pending movements wave by wave.
+def replay(portfolio: DataFrame, pending: DataFrame, cut=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply all pending movements wave by wave and keep every state on the way.
 
-    Policies without a movement are set aside at once, and each other policy after its
-    last movement, so a wave only reads and stores rows that it can still change.
+    A wave only reads and stores the policies that still have a movement.
 
     ``pending`` holds movement rows (portfolio shape plus file, line, type
     and status) that passed the country check. ``cut`` stores a DataFrame and
     returns it read back (or checkpointed); it is called after every wave so
-    each wave starts from stored rows. Returns the final portfolio and one
-    outcome per movement.
+    each wave starts from stored rows. Returns the movements with their ``wave``, the
+    portfolio rows of each policy after each of its waves (``wave`` 0 is the start,
+    ``last_wave`` the policy's last), and one outcome per movement.
     """
     numbered = number_waves(pending)
     if cut is not None:
@@ -547,42 +560,39 @@ def apply_movements(portfolio: DataFrame, pending: DataFrame, cut=None) -> tuple
     present: dict[int, set[str]] = {}
     for row in numbered.select("wave", rule_set().alias("rules")).distinct().collect():
         present.setdefault(row["wave"], set()).add(row["rules"])
-    last = numbered.groupBy("policy_key").agg(F.max("wave").alias("__last"))
-    done = [portfolio.join(last, "policy_key", "left_anti").select(*PORTFOLIO_COLUMNS)]
-    moving = portfolio.join(last, "policy_key", "left_semi").select(*PORTFOLIO_COLUMNS)
-    outcomes = None
-    for w in sorted(present):
-        moves = numbered.filter(F.col("wave") == w).drop("wave")
-        changed, outcome = apply_wave(moving, moves, present[w])
-        changed = changed.join(last, "policy_key")
-        if cut is not None:
-            changed = cut(changed)
-        done.append(changed.filter(F.col("__last") == w).select(*PORTFOLIO_COLUMNS))
-        moving = changed.filter(F.col("__last") > w).select(*PORTFOLIO_COLUMNS)
-        outcomes = outcome if outcomes is None else outcomes.unionByName(outcome)
-    if outcomes is None:
-        outcomes = pending.select("batch_name", "line_no", F.lit("no_effect").alias("outcome")).limit(0)
-    return reduce(DataFrame.unionByName, done), outcomes
-
-
-def shift_transfers(portfolio: DataFrame, moves: DataFrame) -> DataFrame:
-    """Pending transfers moved by modifications that shorten a policy's expiry.
-
-    Returns the transfer rows that move, with their old and new start.
+    last = numbered.groupBy("policy_key").agg(F.max("wave").alias("last_wave"))
+
+    def state(rows: DataFrame, wave: int) -> DataFrame:
+        joined = rows.join(last, "policy_key", "left")
+        return joined.select(*PORTFOLIO_COLUMNS, F.lit(wave).alias("wave"), F.coalesce("last_wave", F.lit(0)).alias("last_wave"))
+
+    states = [state(portfolio, 0)]
+    outcomes = [outcome_rows(pending.limit(0), F.lit("no_effect"))]
+    for wave in sorted(present):
+        moves = numbered.filter(F.col("wave") == wave).drop("wave")
+        moving = states[-1].filter(F.col("last_wave") >= wave).select(*PORTFOLIO_COLUMNS)
+        changed, outcome = apply_wave(moving, moves, present[wave])
+        changed = state(changed, wave)
+        states.append(cut(changed) if cut is not None else changed)
+        outcomes.append(outcome)
+    return numbered, reduce(DataFrame.unionByName, states), reduce(DataFrame.unionByName, outcomes)
+
+
+def apply_movements(portfolio: DataFrame, pending: DataFrame, cut=None) -> tuple[DataFrame, DataFrame]:
+    """The portfolio after all pending movements, and one outcome per movement (see :func:`replay`)."""
+    _, states, outcomes = replay(portfolio, pending, cut)
+    return states.filter("wave = last_wave").select(*PORTFOLIO_COLUMNS), outcomes
+
+
+def portfolio_history(portfolio: DataFrame, pending: DataFrame, cut=None) -> DataFrame:
+    """Every state of every policy, with the file dates ``valid_from`` and ``valid_to`` between which it held.
+
+    The state a day starts with has ``valid_from`` before that day and ``valid_to`` on
+    it or later. A missing date is an open end. Files without a date in their name count with the file before them.
     """
-    rows = _attach(portfolio, moves.filter(F.col("movement_type") == MODIFICATION))
-    same = _eq(F.col("broker_key"), _m("broker_key")) & _eq(F.col("start_date"), _m("start_date"))
-    same = same & (_eq(F.col("year"), _m("year")) | (F.col("kind") == SURETY))
-    stored = rows.groupBy("policy_key").agg(F.max(F.when(same, F.col("expiry_date"))).alias("__stored_exp"))
-    r = rows.join(stored, "policy_key", "left")
-    cut_short = F.coalesce(F.coalesce(F.col("__stored_exp"), _m("expiry_date")) > _m("expiry_date"), F.lit(False))
-    moved = r.filter(cut_short & (F.col("active") == TRANSFER))
-    return moved.select(
-        "policy_key",
-        "broker_key",
-        "year",
-        F.col("start_date").alias("old_start_date"),
-        F.date_add(_m("expiry_date"), 1).alias("new_start_date"),
-        _m("batch_name").alias("moved_by_batch"),
-        _m("line_no").alias("moved_by_line"),
-    )
+    numbered, states, _ = replay(portfolio, pending, cut)
+    order = Window.partitionBy("policy_key").orderBy("wave")
+    days = numbered.select("policy_key", "wave", F.last(P.file_date("batch_name"), True).over(order).alias("valid_from"))
+    starts = states.join(days, ["policy_key", "wave"], "left")
+    ends = days.select("policy_key", (F.col("wave") - 1).alias("wave"), F.col("valid_from").alias("valid_to"))
+    return starts.join(ends, ["policy_key", "wave"], "left").select(*PORTFOLIO_COLUMNS, "valid_from", "valid_to")

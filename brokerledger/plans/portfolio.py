@@ -185,9 +185,10 @@ def _apply(spark, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     return PF.apply_movements(PF.empty_portfolio(spark), applicable(moves), cut=checkpointed)
 
 
-def credit_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credit portfolio after applying every credit movement in order."""
-    portfolio, _ = _apply(spark, _credit_moves(spark, tables_dir))
+def whole_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portfolio after applying every credit and bond movement in order."""
+    moves = typed_movements(_credit(spark, tables_dir), _surety(spark, tables_dir), _ref(spark, tables_dir))
+    portfolio, _ = _apply(spark, moves)
     return portfolio
 
 
@@ -245,29 +246,28 @@ def renew_surety(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ren.join(outcomes, ["batch_name", "line_no"], "left")
 
 
-def inherit_special_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per credit movement: the special rates its broker's latest-expiring row of the policy holds."""
-    moves = _credit_moves(spark, tables_dir)
-    portfolio, _ = _apply(spark, moves)
-    m = applicable(moves).select("batch_name", "line_no", "policy_key", "broker_key")
-    p = portfolio.select(
-        F.col("policy_key").alias("__pk"),
-        F.col("broker_key").alias("__bk"),
-        "expiry_date",
-        F.nullif(F.col("special_issue_rate"), F.lit(0)).alias("issue"),
-        F.nullif(F.col("special_renewal_rate"), F.lit(0)).alias("renewal"),
-    )
-    j = m.join(p, (m["policy_key"] == p["__pk"]) & (m["broker_key"] == p["__bk"]), "left")
-    best = j.groupBy("batch_name", "line_no", "policy_key", "broker_key").agg(
-        F.max_by(F.struct("issue", "renewal"), F.col("expiry_date")).alias("r")
-    )
-    return best.select(
-        "batch_name",
-        "line_no",
+def inherited_rates(portfolio: DataFrame, moves: DataFrame) -> DataFrame:
+    """Special rates of every portfolio row that a credit movement adds to ``portfolio``, as they were when it was added.
+
+    They come from the latest-expiring row of the same policy and broker; zero reads NULL.
+    """
+    _, outcomes = PF.apply_movements(portfolio, applicable(moves), cut=checkpointed)
+    keys = moves.select("batch_name", "line_no", "policy_key", "broker_key")
+    return keys.join(outcomes.filter("outcome in ('inserted', 'renewed')"), ["batch_name", "line_no"]).drop("moved_transfers")
+
+
+def moved_transfers(portfolio: DataFrame, moves: DataFrame) -> DataFrame:
+    """Pending transfers of ``portfolio`` moved by modifications that shorten a policy's expiry, one row per move."""
+    _, outcomes = PF.apply_movements(portfolio, applicable(moves), cut=checkpointed)
+    moved = outcomes.select("batch_name", "line_no", F.explode("moved_transfers").alias("t"))
+    return moves.select("batch_name", "line_no", "policy_key").join(moved, ["batch_name", "line_no"]).select(
         "policy_key",
-        "broker_key",
-        F.col("r.issue").alias("special_issue_rate"),
-        F.col("r.renewal").alias("special_renewal_rate"),
+        "t.broker_key",
+        "t.year",
+        F.col("t.start_date").alias("old_start_date"),
+        "t.new_start_date",
+        F.col("batch_name").alias("moved_by_batch"),
+        F.col("line_no").alias("moved_by_line"),
     )
 
 
@@ -354,24 +354,30 @@ def policy_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending.unionByName(rows)
 
 
+def daily_copies(history: DataFrame, days: DataFrame) -> DataFrame:
+    """The whole portfolio as each day in ``days`` (column ``snapshot_date``) found it before its first load."""
+    span = days.agg(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last")).first()
+    first = F.greatest(F.date_add("valid_from", 1), F.lit(span["first"]))
+    last = F.least(F.col("valid_to"), F.lit(span["last"]))
+    dated = history.filter(first <= last).withColumn("snapshot_date", F.explode(F.sequence(first, last)))
+    return dated.join(days, "snapshot_date", "left_semi").select(*PF.PORTFOLIO_COLUMNS, "snapshot_date")
+
+
 def snapshot_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot index after processing the year's files quarter by quarter.
+    """Index of the daily portfolio copies over all movement files: day, rows, expired.
 
-    Each quarter's run takes the copy of its day (the first file date of the
-    quarter) before loading, and marks copies older than three months
-    expired.
+    The movements are replayed once. A day's copy is the portfolio before that day's
+    first load. Copies older than three months on the last day are expired and no longer stored.
     """
     store = TableStore(spark, new_run_dir(spark, "snapshots"))
-    credit, surety, ref = _credit(spark, tables_dir), _surety(spark, tables_dir), _ref(spark, tables_dir)
-    quarter = F.quarter(file_date("batch_name"))
-    quarters = sorted(
-        r[0] for r in credit.select(quarter.alias("q")).union(surety.select(quarter.alias("q"))).distinct().collect()
-        if r[0] is not None
+    moves = typed_movements(_credit(spark, tables_dir), _surety(spark, tables_dir), _ref(spark, tables_dir)).checkpoint()
+    days = moves.select(file_date("batch_name").alias("snapshot_date")).filter("snapshot_date is not null").distinct()
+    newest = days.agg(F.max("snapshot_date")).first()[0]
+    days = days.withColumn("expired", F.col("snapshot_date") < F.add_months(F.lit(newest), -RETENTION_MONTHS)).checkpoint()
+    history = PF.portfolio_history(PF.empty_portfolio(spark), applicable(moves), cut=checkpointed).checkpoint()
+    kept = daily_copies(history, days.filter("not expired"))
+    kept.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(store.path(SNAPSHOTS))
+    counts = daily_copies(history, days).groupBy("snapshot_date").agg(F.count("*").alias("portfolio_rows"))
+    return days.join(counts, "snapshot_date", "left").select(
+        "snapshot_date", F.coalesce("portfolio_rows", F.lit(0)).alias("portfolio_rows"), "expired"
     )
-    for q in quarters:
-        c = credit.filter(quarter == q)
-        s = surety.filter(quarter == q)
-        first = c.select(file_date("batch_name").alias("d")).union(s.select(file_date("batch_name").alias("d")))
-        day = first.agg(F.min("d")).first()[0]
-        run_movement_job(c, s, ref, store, day)
-    return store.read(SNAPSHOT_INDEX)

@@ -102,10 +102,10 @@ def route_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _flow_inputs(spark, tables_dir):
-    """Loaded rows, their release, and the credit portfolio the transactions look up."""
+    """Loaded rows, their release, and the portfolio the transactions look up."""
     loaded = _loaded(spark, tables_dir)
     released = R.release_parked(loaded)
-    return loaded, released, portfolio_plan.credit_portfolio(spark, tables_dir)
+    return loaded, released, portfolio_plan.whole_portfolio(spark, tables_dir)
 
 
 def stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def process_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = receipt_job.run_receipt_job(
         _raw(spark, tables_dir),
         read_table(spark, tables_dir, "ref_codes"),
-        portfolio_plan.credit_portfolio(spark, tables_dir),
+        portfolio_plan.whole_portfolio(spark, tables_dir),
         store,
         loaded_now,
     )

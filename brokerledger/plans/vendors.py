@@ -161,3 +161,13 @@ def sync_vendors_job(
     records = V.vendor_records(broker_cases(accepted), settings, ref_codes, mode=None)
     nxt = V.replace_pending_vendors(queue, records)
     return nxt, missing, V.verify_vendor_queue(accepted, nxt)
+
+
+def sync_report(queue: DataFrame, missing: DataFrame, verified: DataFrame) -> DataFrame:
+    """The next queue beside what the run found out about each live broker.
+
+    A broker without a queue row (rejected, or without a finance setting) has a row of its own with
+    ``queued`` false; earlier queue rows of removed broker versions have no findings.
+    """
+    found = verified.select("broker_id", "queued").join(missing.drop("tax_id", "position_code"), "broker_id", "full_outer")
+    return queue.join(found, "broker_id", "full_outer")

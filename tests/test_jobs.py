@@ -118,6 +118,39 @@ def test_released_receipts_stay_in_their_file(spark, tables):
     assert run(pair.released_batch) == (once, released)
 
 
+def test_receipts_find_their_policy_year_or_bond(spark):
+    held = spark.createDataFrame(
+        [
+            _movement("credit", 1, None, policy="00000001", broker_key="0001-0000"),
+            _movement("credit", 2, None, policy="00000001", broker_key="0002-0000", year=2),
+            _movement("credit", 3, None, policy="00000002", broker_key="0000-0000"),
+            _movement("surety", 4, None, broker_key="0003-0000", policy="3", year=0),
+        ],
+        SCHEMA,
+    ).select(*PF.PORTFOLIO_COLUMNS)
+    rows = [("00000001", 1, None), ("00000001", 2, Decimal(9)), ("00000001", 3, None), ("00000002", 1, None), ("00000003", 5, Decimal(7)), ("00000003", 5, Decimal(8))]
+    moves = spark.createDataFrame(
+        [("f", "f", n, "o", "1", policy, year, bond, "1", "1", "E", Decimal(n)) for n, (policy, year, bond) in enumerate(rows)],
+        "batch_name string, source_batch string, line_no int, order_id string, product_line string, policy string, year int, "
+        "bond decimal(30,0), order_line string, subline string, event_type string, sequence decimal(38,6)",
+    )
+    txns, assigned = RF.stage_transactions(moves, held)
+    assert {r.line_no: r.status for r in txns.collect()} == {
+        0: RF.PENDING_TXN, 1: RF.PENDING_TXN, 2: RF.NO_POLICY, 3: RF.NO_BROKER, 4: RF.PENDING_TXN, 5: RF.NO_POLICY
+    }
+    assert sorted((r.line_no, r.broker_key) for r in assigned.collect()) == [(0, "0001-0000"), (1, "0002-0000"), (4, "0003-0000")]
+
+
+def test_failed_run_is_recorded(spark, small_tables):
+    raw = read_table(spark, small_tables, "receipt_movements").drop("num_recibo")
+    store = TableStore(spark, new_run_dir(spark, "failing-test"))
+    with pytest.raises(AnalysisException):
+        receipt_job.run_receipt_job(raw, read_table(spark, small_tables, "ref_codes"), PF.empty_portfolio(spark), store, dt.datetime(2025, 1, 1))
+    rows = store.read("run_ledger").collect()
+    assert len(rows) == raw.select("batch_name").distinct().count()
+    assert {(r.status, r.attempt) for r in rows} == {("FAILED", 1)} and all("num_recibo" in r.error for r in rows)
+
+
 def test_orders_keep_their_flags(spark):
     live, removed = dt.datetime(2200, 1, 1), dt.datetime(2024, 1, 1)
     orders = spark.createDataFrame(

@@ -88,6 +88,12 @@ def test_modification_shortening_expiry_moves_transfers(spark):
     after, _ = _apply(spark, cut, portfolio)
     moved = [r for r in after.collect() if r.broker_key == "B"]
     assert [str(r.start_date) for r in moved] == ["2024-07-01"]
+    # A second, later end moves nothing: only the first modification is reported.
+    again = [*cut, (3, 3, "A", 1, D1(2024, 1, 1), D1(2024, 9, 30), D1(2024, 1, 1), D1(2024, 9, 30), 100)]
+    report = plan.moved_transfers(portfolio, _moves(spark, again)).collect()
+    assert [(r.broker_key, str(r.old_start_date), str(r.new_start_date), r.moved_by_line) for r in report] == [
+        ("B", "2025-01-01", "2024-07-01", 2)
+    ]
 
 
 def test_renewal_of_unknown_policy_has_no_effect(spark):
@@ -97,6 +103,34 @@ def test_renewal_of_unknown_policy_has_no_effect(spark):
     assert [r.outcome for r in outcomes.collect()] == ["no_effect"]
 
 
+def test_rates_are_those_at_the_time_of_the_movement(spark):
+    # B takes over B's stored rates, also when the stored row is gone from the latest expiry later on.
+    stored = _moves(spark, [(1, 1, "B", 1, D1(2023, 1, 1), D1(2023, 12, 31), D1(2023, 1, 1), D1(2023, 12, 31), 100)])
+    stored = stored.withColumns({"special_issue_rate": F.lit(D("1.5")), "special_renewal_rate": F.lit(D(0))})
+    moves = [
+        (2, 1, "A", 2, D1(2024, 1, 1), D1(2024, 12, 31), D1(2024, 1, 1), D1(2024, 12, 31), 100),
+        (3, 1, "B", 2, D1(2024, 2, 1), D1(2024, 12, 31), D1(2024, 2, 1), D1(2024, 12, 31), 100),
+        (4, 1, "B", 2, D1(2024, 2, 1), D1(2024, 11, 30), D1(2024, 2, 1), D1(2024, 12, 31), 100),
+    ]
+    rows = plan.inherited_rates(stored.select(*PF.PORTFOLIO_COLUMNS), _moves(spark, moves)).collect()
+    assert sorted((r.line_no, r.special_issue_rate, r.special_renewal_rate) for r in rows) == [
+        (2, None, None), (3, D("1.500"), None)
+    ]
+
+
+def test_daily_copies_hold_the_state_before_the_days_first_load(spark):
+    year = (D1(2024, 1, 1), D1(2024, 12, 31), D1(2024, 1, 1), D1(2024, 12, 31))
+    moves = _moves(spark, [(1, 1, "A", 1, *year, 100), (2, 1, "A", 1, *year, 50), (3, 1, "B", 1, *year, 10), (4, 1, "A", 1, *year, 20)])
+    day = F.when(F.col("line_no") < 3, "20240301").when(F.col("line_no") == 3, "20240302").otherwise("20240305")
+    moves = moves.withColumn("batch_name", F.concat(F.lit("7301_MVCAR_PRD_"), day))
+    history = PF.portfolio_history(PF.empty_portfolio(spark), moves, cut=plan.checkpointed)
+    days = spark.createDataFrame([(D1(2024, 3, d),) for d in (1, 2, 3, 5, 6)], "snapshot_date date")
+    copies = plan.daily_copies(history, days).collect()
+    assert sorted((r.snapshot_date.day, r.broker_key, int(r.share)) for r in copies) == [
+        (2, "A", 50), (3, "A", 50), (3, "B", 10), (5, "A", 50), (5, "B", 10), (6, "A", 20), (6, "B", 10)
+    ]
+
+
 def test_job_counts_and_history(spark, small_tables):
     portfolio = plan.process_movements(spark, small_tables)
     assert portfolio.count() > 0
