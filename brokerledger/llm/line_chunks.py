@@ -1,17 +1,19 @@
 """Removal of repeated passages of several lines, found by content-defined chunks.
 
-Every line is hashed, and a rolling hash runs over each line and the one before it.
-A new chunk starts where that rolling hash is lower than at its neighbours. The cuts
-depend on nearby lines alone, so a passage that sits at another place, or after other
-text, is still cut at the same lines. A chunk has two lines or more.
-
-Chunks are first compared by hash over the whole corpus. Only for hashes seen twice
-are the texts fetched, and a chunk goes only if it equals the first occurrence
-character by character. The first occurrence, by ``doc_id`` and place, always stays.
-
-Defined results: null and empty texts and texts of one line stay as they are; a chunk
-needs two lines that are not blank to be removed; a text that loses every chunk
-becomes empty; rows with equal ``doc_id`` and text count as one document.
+Every line is hashed, and a rolling hash runs over each written line and the next. A
+chunk reaches as far as its rolling hashes were all seen earlier in the corpus: its
+boundaries lie where they stop repeating. They depend on the lines alone, so a passage
+that sits at another place, or after other text, is still cut at its first and last line.
+
+Rolling hashes are first compared over the whole corpus. Only for those seen twice is
+the text of the first occurrence fetched, and lines go only if they equal it character
+by character. The first occurrence, by ``doc_id`` and place, stays: every line taken out
+still stands in an earlier place.
+
+Defined results: null and empty texts and texts of one line stay as they are; blank
+lines neither part nor make a passage; a passage under ``LEAST_WORDS`` words stays, since
+short lines meet by chance; a text that loses every line becomes empty; rows with equal
+``doc_id`` and text count as one document.
 """
 
 from __future__ import annotations
@@ -28,53 +30,66 @@ from pyspark.sql import functions as F
 from brokerledger.llm.rows import row_name
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+LEAST_WORDS = 30
 
 
-def chunk_spans(text: str | None) -> list[tuple[int, int]]:
-    """Start and end, in characters, of each chunk; ends leave out the line break."""
-    lines = text.split("\n") if text else []
-    if len(lines) < 2:
-        return []
-    hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64)
-    rolling = hashes[1:] + BASE * hashes[:-1]
-    low = (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] <= rolling[2:])
-    first = [0, *(np.flatnonzero(low) + 2).tolist(), len(lines)]
-    at = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)) + 1)])
-    return [
-        (int(at[a]), int(at[b]) - 1)
-        for a, b in zip(first, first[1:])
-        if sum(not line.isspace() for line in lines[a:b] if line) >= 2
-    ]
-
-
-def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def rolling_hashes(text: str | None) -> tuple[np.ndarray, list[int], list[int]]:
+    """Rolling hash of each written line and the next, with the start and end of the two in characters."""
+    hashes, starts, ends, at = [], [], [], 0
+    for line in text.split("\n") if text else ():
+        if line and not line.isspace():
+            hashes.append(xxhash.xxh64_intdigest(line))
+            starts.append(at)
+            ends.append(at + len(line))
+        at += len(line) + 1
+    each = np.array(hashes, np.uint64)
+    return (each[1:] + BASE * each[:-1]).view(np.int64), starts[:-1], ends[1:]
+
+
+def written_lines(text: str) -> str:
+    """The text without its blank lines."""
+    return "\n".join(line for line in text.split("\n") if line and not line.isspace())
+
+
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        owner, key, start, end = [], [], [], []
+        owner, key, start, end = [], [np.zeros(0, np.int64)], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            for a, b in chunk_spans(text):
-                owner.append(row)
-                key.append(xxhash.xxh64_intdigest(text[a:b]) - (1 << 63))
-                start.append(a)
-                end.append(b)
+            keys, starts, ends = rolling_hashes(text)
+            owner += [row] * len(starts)
+            key.append(keys)
+            start += starts
+            end += ends
         names = batch.column("name").take(pa.array(owner, pa.int64()))
-        columns = [names, *(pa.array(x, pa.int64()) for x in (key, start, end))]
+        columns = [names, pa.array(np.concatenate(key)), pa.array(start, pa.int32()), pa.array(end, pa.int32())]
         yield pa.RecordBatch.from_arrays(columns, ["name", "key", "start", "end"])
 
 
-def _fetch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    done = set()  # equal rows meet in one task, and one of them is enough
     for batch in batches:
-        owner, spans, chunks = [], [], []
-        for row, (text, wanted) in enumerate(zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())):
-            for span in wanted:
-                owner.append(row)
-                spans.append(span)
-                chunks.append(text[span["start"] : span["end"]])
-        columns = [
-            batch.column("name").take(pa.array(owner, pa.int64())),
-            pa.array(spans, batch.column("spans").type.value_type),
-            pa.array(chunks, pa.string()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, ["name", "span", "chunk"])
+        keys, lines = [], []
+        columns = (batch.column(c).to_pylist() for c in ("__row", "text", "__firsts"))
+        for name, text, firsts in zip(*columns):
+            if (name := tuple(name.values())) not in done:
+                done.add(name)
+                keys += [first["key"] for first in firsts]
+                lines += [written_lines(text[first["start"] : first["end"]]) for first in firsts]
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lines, pa.string())], ["key", "lines"])
+
+
+def repeated_passages(text: str, copies: list[dict]) -> list[tuple[int, int]]:
+    """Start and end of each passage made up of true copies and long enough to go.
+
+    Each copy has ``start``, ``end`` and ``lines``, the text that it must equal.
+    """
+    passages: list[list[int]] = []
+    for start, end in sorted({(c["start"], c["end"]) for c in copies if written_lines(text[c["start"] : c["end"]]) == c["lines"]}):
+        if passages and start <= passages[-1][1]:
+            passages[-1][1] = end
+        else:
+            passages.append([start, end])
+    return [(a, b) for a, b in passages if len(text[a:b].split()) >= LEAST_WORDS]
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
@@ -89,46 +104,45 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return "\n".join(kept)
 
 
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """``name`` (see :mod:`~brokerledger.llm.rows`) and ``spans`` of the chunks to remove."""
-    texts = documents.select(row_name().alias("name"), "text")
-    name_type = texts.schema["name"].dataType.simpleString()
-    chunks = texts.mapInArrow(_hash_chunks, f"name {name_type}, key long, start long, end long").checkpoint()
-    place = F.struct("name", "start")
-    # Written out, so that the joins below read a plain table and Spark can split a chunk that very many share.
-    firsts = chunks.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
-    wanted = (
-        chunks.join(firsts, "key")
-        .select("name", F.struct("key", "start", "end", (place == F.col("first")).alias("stays")).alias("span"))
-        .groupBy("name").agg(F.collect_set("span").alias("spans"))
-    )
-    span_type = "struct<key:bigint,start:bigint,end:bigint,stays:boolean>"
-    fetched = (
-        texts.join(wanted, "name")
-        .mapInArrow(_fetch_chunks, f"name {name_type}, span {span_type}, chunk string")
-        .checkpoint()
-    )
-    kept = fetched.where("span.stays").groupBy("span.key").agg(F.first("chunk").alias("kept")).checkpoint()
-    copies = fetched.where("not span.stays").join(kept, F.col("span.key") == kept["key"]).where("chunk = kept")
-    return copies.groupBy("name").agg(F.collect_set(F.struct("span.start", "span.end")).alias("spans"))
+def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for texts, copies in batches:
+        rows = []
+        for text, found in zip(texts, copies):
+            spans = repeated_passages(text, found) if found is not None else []
+            rows.append((without_spans(text, spans) if spans else None, len(spans)))
+        yield pd.DataFrame(rows, columns=["text", "removed"])
 
 
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """The documents with every repeated chunk taken out of ``text``.
+    """The documents with every repeated passage taken out of ``text``.
 
-    All columns stay. ``removed_chunks`` is added, the number of chunks taken out (a
+    All columns stay. ``removed_chunks`` is added, the number of passages taken out (a
     column of that name is replaced).
     """
-
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        pairs = ([(s["start"], s["end"]) for s in x] if x is not None else None for x in spans)
-        return pd.Series([None if x is None else without_spans(t, x) for t, x in zip(texts, pairs)], dtype=object)
-
-    removed = repeated_chunks(documents).select(F.col("name").alias("__name"), F.col("spans").alias("__spans"))
-    joined = documents.withColumn("__row", row_name()).join(removed, F.col("__row") == F.col("__name"), "left")
-    touched = F.when(F.col("__spans").isNotNull(), F.col("text"))
+    texts = documents.select(row_name().alias("name"), "text")
+    name_type = texts.schema["name"].dataType.simpleString()
+    hashed = texts.mapInArrow(_hash_lines, f"name {name_type}, key long, start int, end int")
+    place = F.struct("name", "start", "end")
+    # Written out, so that the joins below read plain tables and Spark can split lines that very many share.
+    firsts = hashed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    copies = hashed.join(firsts, "key").where(place != F.col("first")).select("name", "key", "start", "end").checkpoint()
+
+    # Both joins below need the documents by row, with the same columns, so Spark shuffles the texts once.
+    rows = documents.withColumn("__row", row_name())
+    wanted = firsts.groupBy(F.col("first.name").alias("__name")).agg(
+        F.collect_list(F.struct("key", "first.start", "first.end")).alias("__firsts")
+    )
+    lines = rows.join(wanted, F.col("__row") == F.col("__name")).mapInArrow(_fetch_lines, "key long, lines string")
+    found = (
+        copies.join(lines, "key")
+        .groupBy(F.col("name").alias("__name")).agg(F.collect_list(F.struct("start", "end", "lines")).alias("__copies"))
+    )
+    joined = rows.join(found, F.col("__row") == F.col("__name"), "left")
+    cut = F.pandas_udf(_cut, "text string, removed int").asNondeterministic()
+    touched = F.when(F.col("__copies").isNotNull(), F.col("text"))
     return (
-        joined.withColumn("text", F.coalesce(F.pandas_udf(cut, "string")(touched, "__spans"), "text"))
-        .withColumn("removed_chunks", F.coalesce(F.size("__spans"), F.lit(0)))
+        joined.withColumn("__cut", cut(touched, "__copies"))
+        .withColumn("text", F.coalesce("__cut.text", "text"))
+        .withColumn("removed_chunks", F.col("__cut.removed"))
         .select(*documents.drop("removed_chunks").columns, "removed_chunks")
     )
