@@ -1,11 +1,11 @@
-"""Search for benchmark items in a corpus: rare n-gram seeds, then Smith-Waterman.
+"""Search for benchmark items in a corpus: n-gram seeds, then Smith-Waterman.
 
 Words are runs of letters and digits in lower case. A document and an item that
-share a run of ``GRAM`` words become candidates. Of any ``RUN`` n-grams next to each
-other in an item only the one found in the fewest documents is a seed, so common
-phrases start few alignments while every copy that keeps ``GRAM + RUN - 1`` words in
-a row is still found. Each seed marks a stretch of the document, which is aligned
-word by word with the item; changed, added and dropped words lower the score.
+share a run of ``GRAM`` words become candidates, wherever in the item the run stands.
+Each shared run marks a stretch of the document, which is aligned word by word with the
+item; changed, added and dropped words lower the score. Stretches that hold too few of
+the item's words to reach the wanted score, as where only a common phrase is shared,
+are not aligned.
 
 While the corpus is read, a bitmap of fixed size (``SLOTS`` bits, whatever the size of
 the benchmark) tells n-grams that no item has. The rest is joined exactly.
@@ -21,13 +21,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerledger.llm.rows import row_name
 
 GRAM = 4
-RUN = 3
 SLOTS = 1 << 24
 MATCH, MISMATCH, GAP = 2, -1, -1
 SAME_ITEM = 0.6  # score from which a document counts as contaminated
@@ -98,7 +97,7 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(batches: Iterator[pa.RecordBatch], same_item: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owner, items, scores = [], [], []
         for row, (text, wanted) in enumerate(zip(batch.column("text").to_pylist(), batch.column("items").to_pylist())):
@@ -112,7 +111,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         stretches.append([start - reach, 0])
                     stretches[-1][1] = end = start + len(item) + reach
                 for a, b in stretches:
-                    score = max(score, alignment_score(item, codes[max(a, 0) : b]))
+                    passage = codes[max(a, 0) : b]
+                    if np.isin(item, passage).mean() >= same_item:  # no alignment scores above this share
+                        score = max(score, alignment_score(item, passage))
                 owner.append(row)
                 items.append(one["item_id"])
                 scores.append(score)
@@ -132,24 +133,18 @@ def find_items(documents: DataFrame, benchmark: DataFrame, same_item: float = SA
     known = SparkSession.active().sparkContext.broadcast(_slot_bitmap(item_grams))
     found = texts.mapInArrow(
         lambda batches: _find_grams(batches, known.value), f"name {name_type}, gram long, at long"
-    ).checkpoint()
-
-    spread = found.groupBy("gram").agg(F.count("*").alias("seen"))
-    near = Window.partitionBy("item").orderBy("item_at").rowsBetween(0, RUN - 1)
-    seeds = (
-        item_grams.join(spread, "gram", "left")
-        .select("item", F.min(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "item_at", "gram")).over(near).alias("seed"))
-        .distinct().select("item", "seed.item_at", "seed.gram")
     )
     pairs = (
-        found.join(seeds, "gram")
+        found.join(item_grams, "gram")
         .groupBy("name", "item").agg(F.collect_set(F.floor((F.col("at") - F.col("item_at")) / 8) * 8).alias("starts"))
         .join(items.select(F.col("name").alias("item"), "text"), "item")
         .groupBy("name")
         .agg(F.collect_list(F.struct(F.col("item.id").alias("item_id"), "text", "starts")).alias("items"))
     )
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    scored = texts.join(pairs, "name").mapInArrow(_align, f"name {name_type}, item_id {id_type}, score double")
+    scored = texts.join(pairs, "name").mapInArrow(
+        lambda batches: _align(batches, same_item), f"name {name_type}, item_id {id_type}, score double"
+    )
     return scored.groupBy("name", "item_id").agg(F.max("score").alias("score")).where(F.col("score") >= same_item)
 
 
