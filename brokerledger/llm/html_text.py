@@ -44,6 +44,7 @@ IMPLIED_ENDS = {
         ("body", "head", "html"),
     )
 }
+IN_HEAD = frozenset("title meta link base style script noscript template".split())  # any other tag ends an open head
 PARAGRAPH_END = (frozenset(["p"]), frozenset("td th table li button".split()))
 INSIDE_TABLE = frozenset("td th tr tbody thead tfoot table".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
@@ -82,12 +83,19 @@ class TreeBuilder(HTMLParser):
         if depth:
             self.close_to(depth)
 
+    def end_head(self) -> None:
+        """Content of the page ends a head that was left open."""
+        if self.open[-1].tag == "head":
+            self.close_to(len(self.open) - 1)
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)  # HTML has no marked sections
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.end_implied(*PARAGRAPH_END)
         if tag in IMPLIED_ENDS:
@@ -114,6 +122,8 @@ class TreeBuilder(HTMLParser):
                 return None  # an end tag in a cell closes nothing outside it
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         self.open[-1].items.append(data)
 
 
