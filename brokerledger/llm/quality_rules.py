@@ -52,7 +52,7 @@ def text_counts(documents: DataFrame, *keep: str) -> DataFrame:
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+")).alias("words"),
     )
 
-    # A run of three words is a hash with its place in the low bits: sorted, equal runs are neighbours.
+    # A run of three words is a hash with its place in the low bits: sorted, runs with equal high bits are neighbours.
     def packed(i: Column) -> Column:
         run = F.xxhash64(*[F.get("words", i + k) for k in range(3)])
         return F.shiftleft(F.shiftright(run, PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long"))
@@ -60,16 +60,27 @@ def text_counts(documents: DataFrame, *keep: str) -> DataFrame:
     last = F.size("words") - 3
     runs = F.when(last >= 0, F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), packed)))
     sorted_runs = split.withColumn("runs", F.coalesce(runs, F.array().cast("array<bigint>")))
-    place = lambda run: run.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
 
-    def same(run: Column, other: Column) -> Column:
-        equal = F.shiftright(run, PLACE_BITS) == F.shiftright(other, PLACE_BITS)
+    def beside(runs: str, same) -> Column:
+        """The runs that are the same as the one before or after them."""
+        at = lambda i: F.get(runs, i)
+        equal = lambda run, other: F.coalesce(same(run, other), F.lit(False))
+        return F.filter(runs, lambda run, i: equal(run, at(i + 1)) | ((i > 0) & equal(run, at(F.greatest(i - 1, F.lit(0))))))
+
+    # Different runs can share the high bits and stand between equal ones, so what is left is sorted by the whole hash.
+    def placed(run: Column) -> Column:
+        place = run.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+        return F.struct(F.xxhash64(*[F.get("words", place + k) for k in range(3)]).alias("hash"), place.alias("place"))
+
+    def same_words(run: Column, other: Column) -> Column:
+        equal = run["hash"] == other["hash"]
         for k in range(3):  # the words themselves decide
-            equal = equal & (F.get("words", place(run) + k) == F.get("words", place(other) + k))
-        return F.coalesce(equal, F.lit(False))
+            equal = equal & (F.get("words", run["place"] + k) == F.get("words", other["place"] + k))
+        return equal
 
-    twice = F.filter("runs", lambda run, i: same(run, F.get("runs", i + 1)) | ((i > 0) & same(run, F.get("runs", F.greatest(i - 1, F.lit(0))))))
-    found = sorted_runs.withColumn("places", F.sort_array(F.transform(twice, place)))
+    alike = beside("runs", lambda run, other: F.shiftright(run, PLACE_BITS) == F.shiftright(other, PLACE_BITS))
+    likely = sorted_runs.withColumn("runs", alike).withColumn("runs", F.sort_array(F.transform("runs", placed)))
+    found = likely.withColumn("places", F.sort_array(F.transform(beside("runs", same_words), lambda run: run["place"])))
 
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     count = lambda pattern: F.length(F.regexp_replace("text", F.lit(f"[^{pattern}]+"), F.lit("")))
