@@ -4,8 +4,9 @@ Every text is reduced to two histograms: how its characters fall into classes, a
 how often the commonest words of each language occur in it. The reference of a
 language is the sum of these histograms over all documents labelled with it. A text
 passes if some language's reference lies within the allowed Jensen-Shannon distance,
-for characters and, in texts long enough to tell, for common words. Counts of words,
-marks and repeats come with each verdict, and two of them reject a text outright.
+for characters and for common words. Few words stray further by chance alone, so the
+allowed distance of common words widens in short texts. Counts of words, marks and
+repeats come with each verdict, and two of them reject a text outright.
 
 All of it is built from Spark's own functions: no text passes through Python.
 
@@ -15,6 +16,8 @@ fail; without labelled documents only the counts decide; equal rows get equal re
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +25,10 @@ BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words inside repeated runs of three
-WORDS_TO_JUDGE = 200  # below this many words, common words are not compared
 CHARACTER_LIMIT = 0.3  # Jensen-Shannon distances, between 0 and 1
-WORD_LIMIT = 0.2
+WORD_LIMIT = 0.2  # for texts of LONG_TEXT words or more
+LONG_TEXT = 200
+NOISE_ALLOWED = 1.5  # times the expected sampling noise that a shorter text has on top
 PLACE_BITS = 28  # of a word's place in its text, packed below its hash
 
 # The six commonest words of English, German, French and Spanish.
@@ -126,6 +130,18 @@ def distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)))
 
 
+def sampling_noise(reference: Column, words: Column) -> Column:
+    """Expected squared distance from the reference of so many words drawn from it."""
+    part = lambda q: F.least(q / 2, (1 - q) / (8 * math.log(2) * words))  # q / 2 if the word is not drawn at all
+    return F.aggregate(reference, F.lit(0.0), lambda total, q: total + part(q))
+
+
+def word_limit(reference: Column, words: Column) -> Column:
+    """Allowed distance of common words in a text of so many words."""
+    extra = sampling_noise(reference, F.greatest(words, F.lit(1))) - sampling_noise(reference, F.lit(LONG_TEXT))
+    return F.when(words < LONG_TEXT, F.sqrt(WORD_LIMIT**2 + NOISE_ALLOWED * extra)).otherwise(WORD_LIMIT)
+
+
 def language_references(counts: DataFrame) -> list[tuple[Column, Column]]:
     """Character and common-word shares of each value of ``lang`` over all its documents."""
     sizes = {"characters": 5, "common": len(COMMON_WORDS) + 1}
@@ -143,15 +159,19 @@ def judge(documents: DataFrame) -> DataFrame:
     """
     counts = text_counts(documents, "doc_id", "lang").checkpoint()
     references = language_references(counts)
-    nearest = lambda column, k: F.array_min(F.array(*[distance(F.col(column), r[k]) for r in references], F.lit(1.0)))
+    characters = [distance(F.col("characters"), r[0]) for r in references]
+    common = [
+        F.struct(distance(F.col("common"), r[1]).alias("distance"), word_limit(r[1], F.col("n_words")).alias("limit"))
+        for r in references
+    ]
+    farthest = F.struct(F.lit(1.0).alias("distance"), F.lit(WORD_LIMIT).alias("limit"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    usual = (F.col("character_distance") <= CHARACTER_LIMIT) & (
-        (F.col("n_words") < WORDS_TO_JUDGE) | (F.col("word_distance") <= WORD_LIMIT)
-    )
+    usual = (F.col("character_distance") <= CHARACTER_LIMIT) & (F.col("nearest.distance") <= F.col("nearest.limit"))
     return (
-        counts.withColumn("character_distance", nearest("characters", 0))
-        .withColumn("word_distance", nearest("common", 1))
+        counts.withColumn("character_distance", F.array_min(F.array(*characters, F.lit(1.0))))
+        .withColumn("nearest", F.array_min(F.array(*common, farthest)))
+        .withColumn("word_distance", F.col("nearest.distance"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (usual if references else F.lit(True)))
-        .drop("lang", "characters", "common")
+        .drop("lang", "characters", "common", "nearest")
     )
