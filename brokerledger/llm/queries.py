@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerledger.llm import (
+    byte_bpe,
     chat,
     decontaminate,
     html_text,
@@ -14,8 +17,10 @@ from brokerledger.llm import (
     mixing,
     quality_model,
     quality_rules,
+    resampling,
     secrets,
     simhash,
+    source_audit,
 )
 from brokerledger.sources.tables import read_table
 
@@ -131,3 +136,33 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, distances and verdict of the quality rules for every document."""
     return quality_rules.judge(read_table(spark, tables, "documents", ["doc_id", "text", "lang"]))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """Divergence between the sources of each language, and the terms that set each source apart."""
+    return source_audit.audit_sources(read_table(spark, tables, "documents", ["doc_id", "text", "lang", "source"]))
+
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to.
+
+    The folder of the rank file comes from the environment variable ``TOKENIZER_DIR``.
+    """
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    documents = read_table(spark, tables, "documents", ["doc_id", "text"])
+    ids = documents.select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode("ids", ranks).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Weight and score of every document's likeness to the benchmark texts, with the rank of those drawn."""
+    documents = read_table(spark, tables, "documents", ["doc_id", "text"])
+    return resampling.resample(documents, read_table(spark, tables, "benchmark", ["text"]))
