@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = 1 << 20  # characters or ids worked on at once
-KNOWN = 1 << 20  # steps and pairs of tokens that a worker remembers
-PIECES = 1 << 17  # tokenised pieces that a worker remembers
+KNOWN = 3 << 17  # steps and pairs of tokens that a worker remembers
+PIECES = 1 << 16  # tokenised pieces that a worker remembers
 
 
 def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -180,29 +180,45 @@ def transducer(rank_file: bytes) -> Transducer:
     return Transducer({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode(text: Column | str, rank_file: bytes) -> Column:
-    """Token ids of each text."""
+def _column(kind: str, work, rank_file: bytes, column: Column | str) -> Column:
+    """A column that ``work`` makes from the transducer and each batch of values."""
     shared = SparkSession.active().sparkContext.broadcast(rank_file)
 
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def values(batches: Iterator[pd.Series]) -> Iterator[pd.Series | pd.DataFrame]:
         machine = transducer(shared.value)
         gc.disable()  # it would go through all remembered steps again and again, and they hold no cycles
         try:
-            for texts in batches:
-                yield pd.Series([machine.encode(text or "").tobytes() for text in texts], dtype=object)
+            for batch in batches:
+                yield work(machine, batch)
         finally:
             gc.enable()
 
-    return F.pandas_udf(ids, "binary").asNondeterministic()(text)
+    return F.pandas_udf(values, kind).asNondeterministic()(column)
+
+
+def _encoded(machine: Transducer, texts: pd.Series) -> pd.Series:
+    return pd.Series([machine.encode(text or "").tobytes() for text in texts], dtype=object)
+
+
+def _decoded(machine: Transducer, ids: pd.Series) -> pd.Series:
+    return pd.Series([machine.decode(np.frombuffer(row or b"", "<u4")) for row in ids], dtype=object)
+
+
+def _both(machine: Transducer, texts: pd.Series) -> pd.DataFrame:
+    ids = _encoded(machine, texts)
+    return pd.DataFrame({"ids": ids, "text": _decoded(machine, ids)})
+
+
+def encode(text: Column | str, rank_file: bytes) -> Column:
+    """Token ids of each text."""
+    return _column("binary", _encoded, rank_file, text)
 
 
 def decode(ids: Column | str, rank_file: bytes) -> Column:
     """The text that token ids stand for."""
-    shared = SparkSession.active().sparkContext.broadcast(rank_file)
+    return _column("string", _decoded, rank_file, ids)
 
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        machine = transducer(shared.value)
-        for rows in batches:
-            yield pd.Series([machine.decode(np.frombuffer(row or b"", "<u4")) for row in rows], dtype=object)
 
-    return F.pandas_udf(texts, "string").asNondeterministic()(ids)
+def round_trip(text: Column | str, rank_file: bytes) -> Column:
+    """Struct of the token ids of each text and the text that they decode to, from one worker."""
+    return _column("ids binary, text string", _both, rank_file, text)

@@ -153,12 +153,12 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     documents = read_table(spark, tables, "documents", ["doc_id", "text"])
-    ids = documents.select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    return ids.select(
+    tokens = documents.select("doc_id", byte_bpe.round_trip("text", ranks).alias("t"))
+    return tokens.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks).cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("t.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 MIN_DOCUMENTS = 3
-PIECE = 1 << 25  # bytes of text that a task counts at once
+PIECE = 1 << 24  # bytes of text that a task counts at once
 CELLS = 1 << 21  # shares that a task compares at once
 
 TALLY = "lang int, word binary, sources array<int>, counts array<bigint>, docs array<bigint>"

@@ -124,9 +124,9 @@ def test_tokens_equal_those_of_the_library(ranks, library, monkeypatch):
 def test_encoded_column_decodes_to_the_same_texts(spark, ranks, library):
     rows = some_rows(2, 40)
     both = documents(spark, rows).select("text", byte_bpe.encode("text", ranks).alias("ids"))
-    for text, ids, back in both.select("text", "ids", byte_bpe.decode("ids", ranks)).collect():
+    for text, ids, back, whole in both.select("*", byte_bpe.decode("ids", ranks), byte_bpe.round_trip("text", ranks)).collect():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text or "")
-        assert back == (text or "")
+        assert back == (text or "") and whole == (ids, back)
 
 
 def test_bytes_that_are_no_text_decode_to_replacement_characters(ranks):
