@@ -181,10 +181,10 @@ def transducer(rank_file: bytes) -> Transducer:
 
 
 def _column(kind: str, work, rank_file: bytes, column: Column | str) -> Column:
-    """A column that ``work`` makes from the transducer and each batch of values."""
+    """A column that ``work`` makes from the transducer and each batch of values; a struct comes as a data frame."""
     shared = SparkSession.active().sparkContext.broadcast(rank_file)
 
-    def values(batches: Iterator[pd.Series]) -> Iterator[pd.Series | pd.DataFrame]:
+    def values(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         machine = transducer(shared.value)
         gc.disable()  # it would go through all remembered steps again and again, and they hold no cycles
         try:
