@@ -6,7 +6,8 @@ every two neighbours, merged by themselves, come out as the same two tokens. So
 bytes can be read once from left to right. The transducer's state holds every way in
 which the last bytes may still grow into a longer token, with the tokens before it.
 Tokens that all those ways share are put out at once, which is after no more bytes than
-the longest token has. States and steps are worked out when a text first needs them.
+the longest token has. States and steps are worked out when a text first needs them;
+a worker that remembers enough of them works out further ones each time.
 
 Token ids travel as unsigned 32-bit little-endian integers in one binary value. Decoding
 reads them in blocks; an incremental UTF-8 decoder holds back the bytes of a character
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = 1 << 20  # characters or ids worked on at once
-KNOWN = 3 << 17  # steps and pairs of tokens that a worker remembers
+KNOWN = 3 << 16  # states and pairs of tokens that a worker remembers
 PIECES = 1 << 16  # tokenised pieces that a worker remembers
 
 
@@ -72,26 +73,25 @@ class Transducer:
                     self.token_at.append(None)
                 node = self.children[node][byte]
             self.token_at[node] = rank
-        self.forget()
-        self.pieces: dict[str, tuple[int, ...]] = {}
-
-    def forget(self) -> None:
         self.states, self.numbers = [self.START], {self.START: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.steps: dict[int, tuple[int | tuple, tuple[int, ...]]] = {}
+        self.pairs: dict[int, bool] = {}
+        self.pieces: dict[str, tuple[int, ...]] = {}
 
     def follows(self, before: int, token: int) -> bool:
         """Whether two tokens stay as they are when their bytes are merged; -1 stands for the start."""
-        known = self.pairs.get((before, token))
+        known = self.pairs.get(before << 32 | token)
         if known is None:
             pair = [token] if before < 0 else [before, token]
             known = merge(b"".join(map(self.tokens.get, pair)), self.ranks) == pair
-            self.pairs[before, token] = known
+            if len(self.pairs) < KNOWN:
+                self.pairs[before << 32 | token] = known
         return known
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def step(self, state: tuple, byte: int) -> tuple[int | tuple, tuple[int, ...]]:
+        """The next state, by its number if it is remembered, and the tokens put out."""
         ways, whole, children = [], None, self.children
-        for node, before in self.states[state]:
+        for node, before in state:
             node = children[node].get(byte)
             if node is None:
                 continue
@@ -109,8 +109,11 @@ class Transducer:
         if shared > 1:
             ways = [(node, before[shared - 1 :]) for node, before in ways]
         ways = tuple(ways)
-        number = self.numbers.setdefault(ways, len(self.states))
-        if number == len(self.states):
+        number = self.numbers.get(ways)
+        if number is None:
+            if len(self.states) >= KNOWN:
+                return ways, low[1:shared]
+            number = self.numbers[ways] = len(self.states)
             self.states.append(ways)
         return number, low[1:shared]
 
@@ -118,17 +121,22 @@ class Transducer:
         data = piece.encode()
         if data in self.ranks:
             return (self.ranks[data],)
-        if len(self.steps) + len(self.pairs) > KNOWN:
-            self.forget()
-        state, out, steps = 0, [], self.steps
+        state, out, steps, states = 0, [], self.steps, self.states
         for byte in data:
-            key = state << 8 | byte
-            found = steps.get(key)
-            if found is None:
-                found = steps[key] = self.step(state, byte)
-            state, ready = found
-            out += ready
-        return (*out, *self.states[state][-1][1][1:])
+            if type(state) is tuple:
+                state, ready = self.step(state, byte)
+            else:
+                key = state << 8 | byte
+                found = steps.get(key)
+                if found is None:
+                    found = self.step(states[state], byte)
+                    if type(found[0]) is int:
+                        steps[key] = found
+                state, ready = found
+            if ready:
+                out += ready
+        last = state if type(state) is tuple else states[state]
+        return (*out, *last[-1][1][1:])
 
     def encode(self, text: str) -> np.ndarray:
         out, pieces = [], self.pieces
@@ -137,10 +145,8 @@ class Transducer:
             for piece in _split().findall(part):
                 found = pieces.get(piece)
                 if found is None:
-                    if len(pieces) >= PIECES:
-                        pieces.clear()
                     found = self.encode_piece(piece)
-                    if len(piece) < 64:
+                    if len(pieces) < PIECES and len(piece) < 64:
                         pieces[piece] = found
                 ids += found
             out.append(np.array(ids, "<u4"))
