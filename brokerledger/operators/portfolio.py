@@ -3,14 +3,12 @@
 The portfolio says which broker holds which policy (credit) or bond (surety),
 for which policy year, from when to when and with what share. Movements
 arrive in daily files and change it in file order; each movement only looks
-at rows of its own policy (credit: product line and policy; surety: policy
-bond and host bond), so policies are independent of each other.
+at rows of its own policy, so policies are independent of each other.
 
-That makes the job set-based: every policy's pending movements are numbered
-in (file, line) order, and wave ``k`` applies the ``k``-th movement of every
-policy at once, as joins between the touched policies' rows and one movement
-per policy. The number of waves is the largest number of movements one
-policy has in the run (a handful per day), not the number of movements.
+That makes the job one fold per policy: a policy's stored rows and its pending
+movements, in (file, line) order, meet in one row, and ``aggregate`` applies one
+movement after another to the array of stored rows. The plan has the same few joins
+and groupings however many movements a policy has. Policies without a movement pass by.
 
 Rules of a credit movement, by type:
 
@@ -37,14 +35,17 @@ Rules of a credit movement, by type:
 
 Surety rows have the same shape with the bond in place of the year: start =
 issue = effective date, end = expiry (open ends closed at 2200-01-01),
-share 100, year 0, always active, holder name kept. A bond renewal only
-touches rows that already start on the movement's effective date, updating
-the movement broker's row.
+share 100, year 0, always active, holder name kept. A movement changes rows of its own
+bond and host bond (a stored row without host bond matches any), but a new row inherits
+the special rates of its broker's latest-expiring row on any bond of the policy. A bond
+renewal carries the brokers of the rows that already have its dates: of the bond's pending
+transfers if it has any, else of its active rows. Each such row is renewed with its own
+broker; without one the renewal has no effect.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,6 +90,9 @@ PORTFOLIO_SCHEMA = (
     "country_id int, active int, source_batch string, source_line bigint"
 )
 
+ROW_TYPES = dict(part.strip().split(" ", 1) for part in PORTFOLIO_SCHEMA.replace("(30,", "(30#").split(","))
+ROW_TYPES = {name: kind.replace("#", ",") for name, kind in ROW_TYPES.items()}
+
 MOVEMENT_COLUMNS = PORTFOLIO_COLUMNS + ["batch_name", "line_no", "movement_type", "status"]
 
 # What is kept of every applied movement: its effect, the special rates a new row took
@@ -103,10 +107,22 @@ OUTCOME_TYPES = {
 }
 
 
-def policy_key(kind: str, product_line: Column, policy: Column, *bonds: Column) -> Column:
-    """One text key per independent unit: credit policy, or surety policy, bond and host bond."""
-    parts = [F.coalesce(bond.cast("string"), F.lit("")) for bond in bonds]
-    return F.concat_ws("|", F.lit(kind), product_line, policy, *parts)
+def policy_key(kind: str, product_line: Column, policy: Column) -> Column:
+    """One text key per policy, the unit whose movements depend on each other."""
+    return F.concat_ws("|", F.lit(kind), product_line, policy)
+
+
+def stored_rows(table: DataFrame) -> DataFrame:
+    """The stored portfolio table as portfolio rows; what it doesn't hold (host bond, holder, country, file) is NULL."""
+    kind = F.when(F.col("kind") == "CREDITO", F.lit(CREDIT)).otherwise(F.lit(SURETY))
+    rows = table.withColumns({
+        "policy_key": F.concat_ws("|", kind, "product_line", "policy"),
+        "bond": F.when(kind == SURETY, F.col("bond").try_cast("decimal(30,0)")),
+        "kind": kind,
+    })
+    return rows.select(*[
+        (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name) for name, kind in ROW_TYPES.items()
+    ])
 
 
 def credit_movement_rows(raw: DataFrame, ref_codes: DataFrame) -> DataFrame:
@@ -155,11 +171,11 @@ def surety_movement_rows(raw: DataFrame, ref_codes: DataFrame) -> DataFrame:
     """Typed bond movements in portfolio shape (year 0, share 100, always active)."""
     t = M.type_surety_movements(
         M.country_status(raw, ref_codes),
-        keep=[F.col("idmodalidad").alias("product_line"), M.fold_country(P.guarded_int("idpais")).alias("country_id"), "status"],
+        keep=[F.col("idmodalidad").alias("product_line"), P.guarded_int("idpais").alias("country_id"), "status"],
     )
     policy = F.col("policy").cast("string")
     return t.select(
-        policy_key(SURETY, F.col("product_line"), policy, F.col("bond"), F.col("host_bond")).alias("policy_key"),
+        policy_key(SURETY, F.col("product_line"), policy).alias("policy_key"),
         F.lit(SURETY).alias("kind"),
         "product_line",
         policy.alias("policy"),
@@ -187,167 +203,201 @@ def surety_movement_rows(raw: DataFrame, ref_codes: DataFrame) -> DataFrame:
     )
 
 
-def number_waves(pending: DataFrame) -> DataFrame:
-    """Number each policy's movements 1..n in (file, line) order (column ``wave``).
-
-    The order matters, so this is an ordered window per policy; a policy's
-    movements in one run are few (its wave count), unlike the rows of a hot
-    receipt or broker group.
-    """
-    w = Window.partitionBy("policy_key").orderBy("batch_name", "line_no")
-    return pending.withColumn("wave", F.row_number().over(w))
-
-
-def _m(c: str) -> Column:
-    return F.col(f"m_{c}")
-
-
-def _attach(portfolio: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each portfolio row of a touched policy with its policy's movement as ``m_*`` columns."""
-    m = moves.select(*[F.col(c).alias(f"m_{c}") for c in moves.columns])
-    return portfolio.join(m, portfolio["policy_key"] == m["m_policy_key"], "inner")
-
-
 def _eq(a: Column, b: Column) -> Column:
     """Plain equality made NULL-false, as the movement rules compare."""
     return F.coalesce(a == b, F.lit(False))
 
 
-def pending_transfers() -> Column:
-    """Aggregate of a policy's pending transfers, to report those that a modification moves."""
-    return F.collect_list(F.when(F.col("active") == TRANSFER, F.struct("broker_key", "year", "start_date")))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _row(source: Column, values: dict[str, Column] | None = None, changed: Column | None = None) -> Column:
+    """A portfolio row from ``source``, with ``values`` in place of its own, where ``changed`` holds if given."""
+    columns = []
+    for name, kind in ROW_TYPES.items():
+        value = source[name]
+        if values and name in values:
+            value = values[name] if changed is None else F.when(changed, values[name]).otherwise(value)
+        columns.append(value.cast(kind).alias(name))
+    return F.struct(*columns)
 
 
-def cut_short(movement_type: Column, stored_expiry: Column, expiry: Column) -> Column:
-    """Whether a movement is a modification that ends its broker's row earlier than stored."""
-    return (movement_type == MODIFICATION) & F.coalesce(stored_expiry > expiry, F.lit(False))
+def _active(start: Column, end: Column) -> Column:
+    return F.when(_eq(start, end), F.lit(ZERO_LENGTH)).otherwise(F.lit(ACTIVE))
 
 
-def moved_transfers() -> Column:
-    """The transfers that the movement of a row moves, from its policy's ``__transfers`` and ``__stored_exp``."""
-    moved = F.transform(
-        "__transfers",
-        lambda t: F.struct(
-            t["broker_key"].alias("broker_key"), t["year"].alias("year"), t["start_date"].alias("start_date"),
-            F.date_add(F.col("expiry_date"), 1).alias("new_start_date"),
+def _rates(rows: Column, broker: Column) -> Column:
+    """The two special rates of the broker's latest-expiring row; zero reads NULL.
+
+    Of rows that expire on one day, the one that starts and was written last counts.
+    """
+    mine = F.transform(
+        F.filter(rows, lambda r: _eq(r["broker_key"], broker)),
+        lambda r: F.struct(
+            r["expiry_date"], r["start_date"], r["source_batch"], r["source_line"],
+            F.nullif(r["special_issue_rate"], F.lit(0)).alias("issue"),
+            F.nullif(r["special_renewal_rate"], F.lit(0)).alias("renewal"),
         ),
     )
-    return F.when(cut_short(F.col("movement_type"), F.col("__stored_exp"), F.col("expiry_date")), moved)
+    return F.array_max(mine)
 
 
-def outcome_rows(moves: DataFrame, outcome: Column, rates: Column | None = None, moved: Column | None = None) -> DataFrame:
-    """One row per movement with the columns of ``OUTCOME_TYPES``."""
+def _outcome(m: Column, outcome: Column, rates: Column | None = None, moved: Column | None = None) -> Column:
     values = {
-        "batch_name": F.col("batch_name"),
-        "line_no": F.col("line_no"),
+        "batch_name": m["batch_name"],
+        "line_no": m["line_no"],
         "outcome": outcome,
         "special_issue_rate": F.lit(None) if rates is None else rates["issue"],
         "special_renewal_rate": F.lit(None) if rates is None else rates["renewal"],
         "moved_transfers": F.lit(None) if moved is None else moved,
     }
-    return moves.select(*[values[name].cast(kind).alias(name) for name, kind in OUTCOME_TYPES.items()])
+    return F.struct(*[values[name].cast(kind).alias(name) for name, kind in OUTCOME_TYPES.items()])
 
 
-def inherit_rates(rows: DataFrame, broker: Column) -> DataFrame:
-    """Per policy: the two special rates of ``broker``'s latest-expiring row; zero becomes NULL.
+def _result(rows: Column, outcome: Column) -> Column:
+    return F.struct(rows.alias("rows"), outcome.alias("outcome"))
 
-    Of rows that expire on one day, the one that starts and was written last counts.
 
-    ``rows`` are portfolio rows with the movement attached (``m_*``).
+def _upserted(rows: Column, m: Column, mine: Callable, stands: Callable, updated: Callable, ends: Callable, values: dict) -> Column:
+    """The rows after a movement that is no renewal, and its outcome.
+
+    Of the rows that are ``mine`` to change, ``stands`` says which make the movement an update,
+    ``updated`` which take its values, and ``ends`` whose expiry it may cut short.
     """
-    mine = rows.filter(_eq(F.col("broker_key"), broker))
-    return mine.groupBy("policy_key").agg(
-        F.max_by(
-            F.struct(
-                F.nullif(F.col("special_issue_rate"), F.lit(0)).alias("issue"),
-                F.nullif(F.col("special_renewal_rate"), F.lit(0)).alias("renewal"),
-            ),
-            F.struct("expiry_date", "start_date", "source_batch", "source_line"),
-        ).alias("__rates")
+    same = lambda r: mine(r) & _eq(r["broker_key"], m["broker_key"]) & _eq(r["start_date"], m["start_date"])
+    stored_end = F.array_max(F.transform(F.filter(rows, lambda r: same(r) & ends(r)), lambda r: r["expiry_date"]))
+    facts = F.struct(
+        F.exists(rows, lambda r: same(r) & stands(r)).alias("exists"),
+        F.exists(rows, lambda r: same(r) & updated(r)).alias("updates"),
+        ((m["movement_type"] == MODIFICATION) & F.coalesce(stored_end > m["expiry_date"], F.lit(False))).alias("cut"),
+        _rates(rows, m["broker_key"]).alias("rates"),
     )
+    next_day = F.date_add(m["expiry_date"], 1)
+    waits = lambda r: mine(r) & (r["active"] == TRANSFER)
+
+    def result(f: Column) -> Column:
+        def change(r: Column) -> Column:
+            shifted = f["cut"] & waits(r)
+            days = {name: F.when(shifted, next_day).otherwise(r[name]) for name in ("start_date", "effective_date")}
+            written = {name: F.when(f["exists"] & same(r) & updated(r), value).otherwise(r[name]) for name, value in values.items()}
+            return _row(r, written | days)
+
+        kept = F.when((f["exists"] & f["updates"]) | f["cut"], F.transform(rows, change)).otherwise(rows)
+        new = _row(m, {"special_issue_rate": f["rates"]["issue"], "special_renewal_rate": f["rates"]["renewal"]})
+        moved = F.transform(
+            F.filter(rows, waits),
+            lambda r: F.struct(r["broker_key"], r["year"], r["start_date"], next_day.alias("new_start_date")),
+        )
+        outcome = F.when(~f["exists"], "inserted").when(f["updates"], "updated").otherwise("no_effect")
+        rates = F.when(~f["exists"], f["rates"])
+        return _result(F.when(f["exists"], kept).otherwise(F.concat(kept, F.array(new))), _outcome(m, outcome, rates, F.when(f["cut"], moved)))
 
+    return _with(facts, result)
 
-def _row_from_movement(moves: DataFrame) -> DataFrame:
-    """New portfolio rows straight from the movements, with the rates in ``__rates`` where there are any."""
-    inherited = {
-        f"special_{kind}_rate": F.when(F.col("__rates").isNotNull(), F.col(f"__rates.{kind}")).otherwise(
-            F.col(f"special_{kind}_rate")
-        )
-        for kind in ("issue", "renewal")
-    }
-    return moves.withColumns(inherited).select(*PORTFOLIO_COLUMNS)
 
+def _source(m: Column) -> dict[str, Column]:
+    return {"source_batch": m["batch_name"], "source_line": m["line_no"]}
 
-def apply_credit_upserts(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply one non-renewal credit movement per policy.
 
-    Returns the next rows of the touched policies and the outcome per
-    movement (``inserted``, ``updated`` or ``no_effect``).
-    """
-    attached = _attach(portfolio, moves)
-    rows = attached
-    same_broker_start = _eq(F.col("broker_key"), _m("broker_key")) & _eq(F.col("start_date"), _m("start_date"))
-    same_eff = _eq(F.col("effective_date"), _m("effective_date"))
-    stands_in = (_m("movement_type") == MODIFICATION) & _eq(F.col("expiry_date"), _m("expiry_date"))
-    exists_row = same_broker_start & (same_eff | stands_in)
-    update_row = same_broker_start & same_eff & _eq(F.col("year"), _m("year"))
-    stored_exp_row = same_broker_start & _eq(F.col("year"), _m("year"))
-    per_policy = rows.groupBy("policy_key").agg(
-        F.max(exists_row.cast("int")).alias("__exists"),
-        F.max(update_row.cast("int")).alias("__updates"),
-        F.max(F.when(stored_exp_row, F.col("expiry_date"))).alias("__stored_exp"),
-        pending_transfers().alias("__transfers"),
+def upsert_credit(rows: Column, m: Column) -> Column:
+    """Apply a credit movement that is no renewal."""
+    in_force = lambda r: _eq(r["effective_date"], m["effective_date"])
+    in_year = lambda r: _eq(r["year"], m["year"])
+    stands = lambda r: in_force(r) | ((m["movement_type"] == MODIFICATION) & _eq(r["expiry_date"], m["expiry_date"]))
+    values = {name: m[name] for name in ("share", "end_date", "expiry_date", "issue_date", "country_id")}
+    values |= _source(m) | {"holder_name": F.lit(""), "active": _active(m["start_date"], m["end_date"])}
+    return _upserted(rows, m, lambda r: F.lit(True), stands, lambda r: in_force(r) & in_year(r), in_year, values)
+
+
+def _same_bond(m: Column) -> Callable[[Column], Column]:
+    return lambda r: _eq(r["bond"], m["bond"]) & (r["host_bond"].isNull() | _eq(r["host_bond"], m["host_bond"]))
+
+
+def _bond_values(m: Column) -> dict[str, Column]:
+    values = {name: m[name] for name in ("end_date", "expiry_date", "issue_date", "host_bond", "holder_name", "country_id")}
+    return values | _source(m) | {"active": F.lit(ACTIVE)}
+
+
+def upsert_surety(rows: Column, m: Column) -> Column:
+    """Apply a bond movement that is no renewal."""
+    every = lambda r: F.lit(True)
+    stands = lambda r: _eq(r["effective_date"], m["effective_date"]) | (
+        (m["movement_type"] == MODIFICATION) & _eq(r["expiry_date"], m["expiry_date"])
     )
-    rows = rows.join(per_policy.drop("__transfers"), "policy_key", "left")
-    # Type 3 first moves pending transfers when it shortens the expiry.
-    shift = cut_short(_m("movement_type"), F.col("__stored_exp"), _m("expiry_date")) & (F.col("active") == TRANSFER)
-    next_day = F.date_add(_m("expiry_date"), 1)
-    upd = update_row & (F.col("__exists") == 1)
-    new_active = F.when(_eq(_m("start_date"), _m("end_date")), F.lit(ZERO_LENGTH)).otherwise(F.lit(ACTIVE))
-    values = {
-        "share": _m("share"),
-        "end_date": _m("end_date"),
-        "expiry_date": _m("expiry_date"),
-        "issue_date": _m("issue_date"),
-        "country_id": _m("country_id"),
-        "holder_name": F.lit(""),
-        "source_batch": _m("batch_name"),
-        "source_line": _m("line_no"),
-        "active": new_active,
-    }
-    out_cols = []
-    for c in PORTFOLIO_COLUMNS:
-        v = F.col(c)
-        if c in values:
-            v = F.when(upd, values[c]).otherwise(v)
-        if c in ("start_date", "effective_date"):
-            v = F.when(shift, next_day).otherwise(v)
-        out_cols.append(v.alias(c))
-    kept = rows.select(*out_cols)
-    # Inserts: policies whose movement found no existing row (including
-    # policies with no rows at all).
-    rates = inherit_rates(attached, _m("broker_key"))
-    mv = moves.join(per_policy, "policy_key", "left").join(rates, "policy_key", "left")
-    new = F.coalesce(F.col("__exists"), F.lit(0)) == 0
-    inserted = _row_from_movement(mv.filter(new))
-    outcome = F.when(new, "inserted").when(F.col("__updates") == 1, "updated").otherwise("no_effect")
-    return kept.unionByName(inserted), outcome_rows(mv, outcome, F.when(new, F.col("__rates")), moved_transfers())
-
-
-def renewal_sources(rows: DataFrame) -> DataFrame:
-    """Per policy the latest stored year, whether it has pending transfers, and its source rows.
-
-    ``rows`` are portfolio rows with the movement attached. Source rows are
-    the latest year's transfers if any, else its active rows.
-    """
-    per_policy = rows.groupBy("policy_key").agg(F.max("year").alias("__y"))
-    r = rows.join(per_policy, "policy_key", "left")
-    has_transfer = r.groupBy("policy_key").agg(
-        F.max(((F.col("year") == F.col("__y")) & (F.col("active") == TRANSFER)).cast("int")).alias("__has_t")
+    return _upserted(rows, m, _same_bond(m), stands, every, every, _bond_values(m))
+
+
+def renew_surety(rows: Column, m: Column) -> Column:
+    """Renew the bond's rows that already have the movement's dates, each with its own broker."""
+    bond = _same_bond(m)
+    wanted = F.when(F.exists(rows, lambda r: bond(r) & (r["active"] == TRANSFER)), TRANSFER).otherwise(ACTIVE)
+    dated = lambda r: _eq(r["start_date"], m["start_date"]) & _eq(r["effective_date"], m["effective_date"])
+
+    def result(active: Column) -> Column:
+        carried = lambda r: bond(r) & dated(r) & (r["active"] == active)
+        outcome = F.when(F.exists(rows, carried), "updated").otherwise("no_effect")
+        return _result(F.transform(rows, lambda r: _row(r, _bond_values(m), carried(r))), _outcome(m, outcome))
+
+    return _with(wanted, result)
+
+
+def renew_credit(rows: Column, m: Column) -> Column:
+    """Carry the brokers of the latest year into the movement's year, or activate their pending transfers."""
+    year = F.array_max(F.transform(rows, lambda r: r["year"]))
+    facts = _with(
+        year,
+        lambda y: F.struct(
+            y.alias("year"),
+            F.exists(rows, lambda r: _eq(r["year"], y) & (r["active"] == TRANSFER)).alias("transfers"),
+            _rates(rows, m["broker_key"]).alias("rates"),
+            F.transform(
+                F.filter(rows, lambda r: _eq(r["year"], m["year"]) & (r["active"] != TRANSFER)), lambda r: r["broker_key"]
+            ).alias("renewed"),
+        ),
+    )
+
+    def result(f: Column) -> Column:
+        wanted = F.when(f["transfers"], TRANSFER).otherwise(ACTIVE)
+        source = lambda r: _eq(r["year"], f["year"]) & (r["active"] == wanted)
+        held = lambda r: F.coalesce(F.array_contains(f["renewed"], r["broker_key"]), F.lit(False))
+        carried = F.transform(F.filter(rows, lambda r: source(r) & ~f["transfers"] & held(r)), lambda r: r["broker_key"])
+
+        def interval(r: Column) -> dict[str, Column]:
+            later = F.coalesce(r["start_date"] > m["start_date"], F.lit(False))
+            start, end = (F.when(later, r[name]).otherwise(m[name]) for name in ("start_date", "end_date"))
+            dates = {name: m[name] for name in ("year", "effective_date", "expiry_date", "issue_date")}
+            return dates | _source(m) | {"start_date": start, "end_date": end, "active": _active(start, end), "holder_name": F.lit("")}
+
+        updated = {name: m[name] for name in ("share", "end_date", "expiry_date", "issue_date")}
+        updated |= _source(m) | {"holder_name": F.lit(""), "active": _active(m["start_date"], m["end_date"])}
+
+        def change(r: Column) -> Column:
+            own = F.coalesce(F.array_contains(carried, r["broker_key"]), F.lit(False))
+            for name in ("start_date", "effective_date", "year"):
+                own = own & _eq(r[name], m[name])
+            moves = f["transfers"] & source(r)
+            return F.when(moves, _row(r, interval(r))).when(own, _row(r, updated)).otherwise(_row(r))
+
+        fresh = F.filter(rows, lambda r: source(r) & ~f["transfers"] & ~held(r))
+        rates = {"special_issue_rate": f["rates"]["issue"], "special_renewal_rate": f["rates"]["renewal"]}
+        added = F.transform(fresh, lambda r: _row(r, interval(r) | rates | {"share": m["share"], "country_id": m["country_id"]}))
+        outcome = F.when(F.exists(rows, source), "renewed").otherwise("no_effect")
+        return _result(F.concat(F.transform(rows, change), added), _outcome(m, outcome, F.when(F.size(fresh) > 0, f["rates"])))
+
+    return _with(facts, result)
+
+
+def apply_movement(rows: Column, m: Column) -> Column:
+    """A policy's rows after one movement, and the movement's outcome."""
+    renewal = _eq(m["movement_type"], F.lit(RENEWAL))
+    return (
+        F.when((m["kind"] == SURETY) & renewal, renew_surety(rows, m))
+        .when(m["kind"] == SURETY, upsert_surety(rows, m))
+        .when(renewal, renew_credit(rows, m))
+        .otherwise(upsert_credit(rows, m))
     )
-    r = r.join(has_transfer, "policy_key", "left")
-    wanted = F.when(F.col("__has_t") == 1, F.lit(TRANSFER)).otherwise(F.lit(ACTIVE))
-    return r.withColumn("__source", _eq(F.col("year"), F.col("__y")) & (F.col("active") == wanted))
 
 
 def rank_renewal_brokers(portfolio: DataFrame) -> DataFrame:
@@ -364,235 +414,106 @@ def rank_renewal_brokers(portfolio: DataFrame) -> DataFrame:
     return src.withColumn("rank", F.row_number().over(Window.partitionBy("policy_key").orderBy(F.col("broker_key").desc())))
 
 
-def apply_credit_renewals(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply one renewal (type 2) per policy; returns next rows and outcomes."""
-    attached = _attach(portfolio, moves)
-    rows = renewal_sources(attached)
-    src = rows.filter(F.col("__source"))
-    # Brokers that already hold a non-transfer row in the new year.
-    in_new_year = (
-        rows.filter(_eq(F.col("year"), _m("year")) & (F.col("active") != TRANSFER))
-        .select(F.col("policy_key").alias("__pk"), F.col("broker_key").alias("__bk"))
-        .distinct()
-    )
-    src = src.join(
-        in_new_year, (src["policy_key"] == in_new_year["__pk"]) & _eq(src["broker_key"], in_new_year["__bk"]), "left"
-    ).withColumn("__has_new", F.col("__pk").isNotNull()).drop("__pk", "__bk")
-    later = F.coalesce(F.col("start_date") > _m("start_date"), F.lit(False))
-    start = F.when(later, F.col("start_date")).otherwise(_m("start_date"))
-    end = F.when(later, F.col("end_date")).otherwise(_m("end_date"))
-    active = F.when(_eq(start, end), F.lit(ZERO_LENGTH)).otherwise(F.lit(ACTIVE))
-    # 1. Transfers move to the new year and become active.
-    move_row = F.col("__source") & (F.col("active") == TRANSFER)
-    # 2. A broker with a new-year row has that row (same start, effective, year) updated.
-    upd_keys = src.filter(F.col("__has_new") & (F.col("active") != TRANSFER)).select(
-        F.col("policy_key").alias("__pk"), F.col("broker_key").alias("__bk")
-    ).distinct()
-    r2 = rows.join(upd_keys, (rows["policy_key"] == upd_keys["__pk"]) & _eq(rows["broker_key"], upd_keys["__bk"]), "left")
-    upd_row = (
-        F.col("__pk").isNotNull()
-        & _eq(F.col("start_date"), _m("start_date"))
-        & _eq(F.col("effective_date"), _m("effective_date"))
-        & _eq(F.col("year"), _m("year"))
-    )
-    values_move = {
-        "year": _m("year"),
-        "start_date": start,
-        "end_date": end,
-        "effective_date": _m("effective_date"),
-        "expiry_date": _m("expiry_date"),
-        "issue_date": _m("issue_date"),
-        "active": active,
-        "holder_name": F.lit(""),
-        "source_batch": _m("batch_name"),
-        "source_line": _m("line_no"),
-    }
-    values_upd = {
-        "share": _m("share"),
-        "end_date": _m("end_date"),
-        "expiry_date": _m("expiry_date"),
-        "issue_date": _m("issue_date"),
-        "holder_name": F.lit(""),
-        "source_batch": _m("batch_name"),
-        "source_line": _m("line_no"),
-        "active": F.when(_eq(_m("start_date"), _m("end_date")), F.lit(ZERO_LENGTH)).otherwise(F.lit(ACTIVE)),
-    }
-    out = []
-    for c in PORTFOLIO_COLUMNS:
-        v = F.col(c)
-        if c in values_upd:
-            v = F.when(upd_row, values_upd[c]).otherwise(v)
-        if c in values_move:
-            v = F.when(move_row, values_move[c]).otherwise(v)
-        out.append(v.alias(c))
-    kept = r2.select(*out)
-    # 3. Other source brokers get a new-year row with the movement's share.
-    ins = src.filter(~F.col("__has_new") & (F.col("active") != TRANSFER))
-    rates = inherit_rates(attached, _m("broker_key"))
-    ins = ins.join(rates.withColumnRenamed("policy_key", "__pk"), ins["policy_key"] == F.col("__pk"), "left")
-    new_rows = ins.select(
-        "policy_key",
-        "kind",
-        "product_line",
-        "policy",
-        "bond",
-        "host_bond",
-        _m("year").alias("year"),
-        _m("issue_date").alias("issue_date"),
-        _m("effective_date").alias("effective_date"),
-        _m("expiry_date").alias("expiry_date"),
-        "broker_key",
-        _m("share").alias("share"),
-        start.alias("start_date"),
-        end.alias("end_date"),
-        F.col("__rates.issue").cast("decimal(30,3)").alias("special_issue_rate"),
-        F.col("__rates.renewal").cast("decimal(30,3)").alias("special_renewal_rate"),
-        F.lit("").alias("holder_name"),
-        _m("country_id").alias("country_id"),
-        active.alias("active"),
-        _m("batch_name").alias("source_batch"),
-        _m("line_no").alias("source_line"),
-    )
-    touched = src.groupBy("policy_key").agg(
-        F.count(F.lit(1)).alias("__n"), F.count_if(~F.col("__has_new") & (F.col("active") != TRANSFER)).alias("__new")
-    )
-    mv = moves.join(touched, "policy_key", "left").join(rates, "policy_key", "left")
-    outcome = F.when(F.col("__n").isNull(), "no_effect").otherwise("renewed")
-    return kept.unionByName(new_rows), outcome_rows(mv, outcome, F.when(F.col("__new") > 0, F.col("__rates")))
-
-
-def apply_surety(portfolio: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply one bond movement per (policy, bond): upsert, modification shift or renewal."""
-    rows = _attach(portfolio, moves)
-    renewal = _m("movement_type") == RENEWAL
-    same = _eq(F.col("broker_key"), _m("broker_key")) & _eq(F.col("start_date"), _m("start_date"))
-    has_dates = _eq(F.col("start_date"), _m("start_date")) & _eq(F.col("effective_date"), _m("effective_date"))
-    per_policy = rows.groupBy("policy_key").agg(
-        F.max(same.cast("int")).alias("__exists"),
-        F.max(has_dates.cast("int")).alias("__dated"),
-        F.max(F.when(same, F.col("expiry_date"))).alias("__stored_exp"),
-        pending_transfers().alias("__transfers"),
-    )
-    rows = rows.join(per_policy.drop("__transfers"), "policy_key", "left")
-    shift = cut_short(_m("movement_type"), F.col("__stored_exp"), _m("expiry_date")) & (F.col("active") == TRANSFER)
-    upd = same
-    values = {
-        "end_date": _m("end_date"),
-        "expiry_date": _m("expiry_date"),
-        "issue_date": _m("issue_date"),
-        "host_bond": _m("host_bond"),
-        "holder_name": _m("holder_name"),
-        "country_id": _m("country_id"),
-        "source_batch": _m("batch_name"),
-        "source_line": _m("line_no"),
-        "active": F.lit(ACTIVE),
-    }
-    out = []
-    for c in PORTFOLIO_COLUMNS:
-        v = F.col(c)
-        if c in values:
-            v = F.when(upd, values[c]).otherwise(v)
-        if c in ("start_date", "effective_date"):
-            v = F.when(shift, F.date_add(_m("expiry_date"), 1)).otherwise(v)
-        out.append(v.alias(c))
-    kept = rows.select(*out)
-    mv = moves.join(per_policy, "policy_key", "left")
-    exists = F.coalesce(F.col("__exists"), F.lit(0)) == 1
-    dated = F.coalesce(F.col("__dated"), F.lit(0)) == 1
-    is_renewal = F.col("movement_type") == RENEWAL
-    # A renewal only works on rows that already have its dates; it inserts
-    # the movement broker's row when that broker has none there.
-    insert = (~is_renewal & ~exists) | (is_renewal & dated & ~exists)
-    inserted = mv.filter(insert).select(*PORTFOLIO_COLUMNS)
-    outcome = F.when(is_renewal & ~dated, "no_effect").when(exists, "updated").otherwise("inserted")
-    return kept.unionByName(inserted), outcome_rows(mv, outcome, moved=moved_transfers())
-
-
-def rule_set() -> Column:
-    """Which set of rules a movement follows."""
-    is_renewal = _eq(F.col("movement_type"), F.lit(RENEWAL))
-    return F.when(F.col("kind") == SURETY, F.lit("surety")).when(is_renewal, F.lit("renewal")).otherwise(F.lit("upsert"))
-
-
-def apply_wave(portfolio: DataFrame, moves: DataFrame, present: set[str]) -> tuple[DataFrame, DataFrame]:
-    """Next rows of the policies in ``portfolio`` after one movement of each, and the movements' outcomes.
-
-    Every policy in ``portfolio`` has a movement. Only the rule sets in ``present`` are planned.
-    """
-    is_renewal = _eq(F.col("movement_type"), F.lit(RENEWAL))
-    parts, outcomes = [], []
-    credit = moves.filter(F.col("kind") == CREDIT)
-    for name, fn, mv in (
-        ("upsert", apply_credit_upserts, credit.filter(~is_renewal)),
-        ("renewal", apply_credit_renewals, credit.filter(is_renewal)),
-        ("surety", apply_surety, moves.filter(F.col("kind") == SURETY)),
-    ):
-        if name not in present:
-            continue
-        rows, outcome = fn(portfolio, mv)
-        parts.append(rows)
-        outcomes.append(outcome)
-    nxt = parts[0]
-    for p in parts[1:]:
-        nxt = nxt.unionByName(p)
-    return nxt, reduce(DataFrame.unionByName, outcomes)
-
-
 def empty_portfolio(spark) -> DataFrame:
     return spark.createDataFrame([], PORTFOLIO_SCHEMA)
 
 
-def replay(portfolio: DataFrame, pending: DataFrame, cut=None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply all pending movements wave by wave and keep every state on the way.
+ROW_LIST = f"array<struct<{','.join(f'{name}:{kind}' for name, kind in ROW_TYPES.items())}>>"
+OUTCOME_LIST = f"array<struct<{','.join(f'{name}:{kind}' for name, kind in OUTCOME_TYPES.items())}>>"
+
 
-    A wave only reads and stores the policies that still have a movement.
+def fold(portfolio: DataFrame, pending: DataFrame, history: bool = False) -> DataFrame:
+    """One row per policy with a movement: its ``rows`` after all of them and one of the ``outcomes`` per movement.
 
-    ``pending`` holds movement rows (portfolio shape plus file, line, type
-    and status) that passed the country check. ``cut`` stores a DataFrame and
-    returns it read back (or checkpointed); it is called after every wave so
-    each wave starts from stored rows. Returns the movements with their ``wave``, the
-    portfolio rows of each policy after each of its waves (``wave`` 0 is the start,
-    ``last_wave`` the policy's last), and one outcome per movement.
+    ``pending`` holds movement rows (portfolio shape plus file, line, type and status)
+    that passed the country check. With ``history``, ``written`` lists every row that a movement
+    added or changed, with the ``place`` it keeps among the policy's rows; the stored rows come first, without a file.
     """
-    numbered = number_waves(pending)
-    if cut is not None:
-        numbered = cut(numbered)
-    present: dict[int, set[str]] = {}
-    for row in numbered.select("wave", rule_set().alias("rules")).distinct().collect():
-        present.setdefault(row["wave"], set()).add(row["rules"])
-    last = numbered.groupBy("policy_key").agg(F.max("wave").alias("last_wave"))
-
-    def state(rows: DataFrame, wave: int) -> DataFrame:
-        joined = rows.join(last, "policy_key", "left")
-        return joined.select(*PORTFOLIO_COLUMNS, F.lit(wave).alias("wave"), F.coalesce("last_wave", F.lit(0)).alias("last_wave"))
-
-    states = [state(portfolio, 0)]
-    outcomes = [outcome_rows(pending.limit(0), F.lit("no_effect"))]
-    for wave in sorted(present):
-        moves = numbered.filter(F.col("wave") == wave).drop("wave")
-        moving = states[-1].filter(F.col("last_wave") >= wave).select(*PORTFOLIO_COLUMNS)
-        changed, outcome = apply_wave(moving, moves, present[wave])
-        changed = state(changed, wave)
-        states.append(cut(changed) if cut is not None else changed)
-        outcomes.append(outcome)
-    return numbered, reduce(DataFrame.unionByName, states), reduce(DataFrame.unionByName, outcomes)
+    stored = portfolio.groupBy("policy_key").agg(F.sort_array(F.collect_list(_row_of_columns())).alias("stored"))
+    in_order = F.struct(F.col("batch_name").alias("file"), F.col("line_no").alias("line"), F.struct(*MOVEMENT_COLUMNS).alias("m"))
+    moves = pending.groupBy("policy_key").agg(F.sort_array(F.collect_list(in_order)).alias("moves"))
+    start = F.coalesce("stored", F.array().cast(ROW_LIST))
+
+    def versions(batch: Column, rows: Column, before: Column | None = None) -> Column:
+        placed = F.transform(rows, lambda r, i: F.struct(batch.cast("string").alias("batch_name"), i.alias("place"), r.alias("row")))
+        if before is None:
+            return placed
+        return F.filter(placed, lambda v: (v["place"] >= F.size(before)) | ~v["row"].eqNullSafe(F.get(before, v["place"])))
+
+    def step(state: Column, move: Column) -> Column:
+        def added(result: Column) -> Column:
+            columns = [result["rows"].alias("rows"), F.concat(state["outcomes"], F.array(result["outcome"])).alias("outcomes")]
+            if history:
+                new = versions(move["m"]["batch_name"], result["rows"], state["rows"])
+                columns.append(F.concat(state["written"], new).alias("written"))
+            return F.struct(*columns)
+
+        return _with(apply_movement(state["rows"], move["m"]), added)
+
+    first = [start.alias("rows"), F.array().cast(OUTCOME_LIST).alias("outcomes")]
+    if history:
+        first.append(versions(F.lit(None), start).alias("written"))
+    return moves.join(stored, "policy_key", "left").select("policy_key", F.aggregate("moves", F.struct(*first), step).alias("state"))
+
+
+def _row_of_columns() -> Column:
+    return F.struct(*[F.col(name).cast(kind).alias(name) for name, kind in ROW_TYPES.items()])
 
 
 def apply_movements(portfolio: DataFrame, pending: DataFrame, cut=None) -> tuple[DataFrame, DataFrame]:
-    """The portfolio after all pending movements, and one outcome per movement (see :func:`replay`)."""
-    _, states, outcomes = replay(portfolio, pending, cut)
-    return states.filter("wave = last_wave").select(*PORTFOLIO_COLUMNS), outcomes
+    """The portfolio after all pending movements, and one outcome per movement.
 
+    ``cut`` stores a DataFrame and returns it read back, so that both results come from one run of the fold.
+    """
+    folded = fold(portfolio, pending)
+    folded = cut(folded) if cut is not None else folded
+    untouched = portfolio.join(folded.select("policy_key"), "policy_key", "left_anti").select(_row_of_columns().alias("r"))
+    changed = folded.select(F.explode("state.rows").alias("r"))
+    return untouched.unionByName(changed).select("r.*"), folded.select(F.explode("state.outcomes").alias("o")).select("o.*")
+
+
+def portfolio_history(portfolio: DataFrame, pending: DataFrame) -> DataFrame:
+    """Every version of every portfolio row, with the file dates ``valid_from`` and ``valid_to`` between which it held.
+
+    The state a day starts with has ``valid_from`` before that day and ``valid_to`` on it or later. A
+    missing date is an open end. ``is_new`` marks the first version of a row. Files without a date in
+    their name count with the file before them.
+    """
+    written = fold(portfolio, pending, history=True).select("policy_key", F.posexplode("state.written").alias("n", "v"))
+    placed = written.select("policy_key", "n", "v.*")
+    so_far = Window.partitionBy("policy_key").orderBy("n")
+    dated = placed.withColumn("valid_from", F.last(P.file_date("batch_name"), True).over(so_far))
+    versions = Window.partitionBy("policy_key", "place").orderBy("n")
+    dated = dated.withColumns({"valid_to": F.lead("valid_from").over(versions), "is_new": F.row_number().over(versions) == 1})
+    untouched = portfolio.join(pending.select("policy_key").distinct(), "policy_key", "left_anti").select(
+        _row_of_columns().alias("row"), F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_new")
+    )
+    return dated.select(*untouched.columns).unionByName(untouched).select("row.*", "valid_from", "valid_to", "is_new")
 
-def portfolio_history(portfolio: DataFrame, pending: DataFrame, cut=None) -> DataFrame:
-    """Every state of every policy, with the file dates ``valid_from`` and ``valid_to`` between which it held.
 
-    The state a day starts with has ``valid_from`` before that day and ``valid_to`` on
-    it or later. A missing date is an open end. Files without a date in their name count with the file before them.
+def coverage(portfolio: DataFrame) -> DataFrame:
+    """Who brokers each policy or bond on which days: the longest runs of days with the same brokers and shares.
+
+    A row covers all days from its start to its end. On a day on which several rows of a broker
+    do, its largest share counts. Days without a broker between covered days make runs as well.
     """
-    numbered, states, _ = replay(portfolio, pending, cut)
-    order = Window.partitionBy("policy_key").orderBy("wave")
-    days = numbered.select("policy_key", "wave", F.last(P.file_date("batch_name"), True).over(order).alias("valid_from"))
-    starts = states.join(days, ["policy_key", "wave"], "left")
-    ends = days.select("policy_key", (F.col("wave") - 1).alias("wave"), F.col("valid_from").alias("valid_to"))
-    return starts.join(ends, ["policy_key", "wave"], "left").select(*PORTFOLIO_COLUMNS, "valid_from", "valid_to")
+    unit = ["product_line", "policy", "bond"]
+    real = portfolio.filter(
+        (F.col("active") == ACTIVE) & ~F.col("broker_key").startswith("0000") & (F.col("start_date") <= F.col("end_date"))
+    ).select(*unit, "broker_key", "share", "start_date", F.date_add("end_date", 1).alias("after"))
+    rows = real.groupBy(*unit, "broker_key", "start_date", "after").agg(F.max("share").alias("share"))
+    in_order = Window.partitionBy(*unit).orderBy("from_date")
+    # Brokers can only change where a row starts or has ended.
+    edges = rows.select(*unit, F.explode(F.array("start_date", "after")).alias("from_date")).distinct()
+    spans = edges.withColumn("next", F.lead("from_date").over(in_order)).filter("next is not null")
+    held = [spans[c].eqNullSafe(rows[c]) for c in unit] + [rows["start_date"] <= spans["from_date"], rows["after"] > spans["from_date"]]
+    shares = spans.join(rows, held, "left").groupBy(*[spans[c] for c in unit], "from_date", "next", "broker_key").agg(F.max("share").alias("share"))
+    who = F.sort_array(F.collect_list(F.when(F.col("broker_key").isNotNull(), F.struct("broker_key", "share"))))
+    days = shares.groupBy(*unit, "from_date", "next").agg(who.alias("who"))
+    changed = ~F.coalesce(F.lag("who").over(in_order) == F.col("who"), F.lit(False))
+    runs = days.withColumn("changed", changed.cast("int")).withColumn("run", F.sum("changed").over(in_order))
+    found = runs.groupBy(*unit, "run").agg(F.min("from_date").alias("from_date"), F.max("next").alias("next"), F.first("who").alias("who"))
+    total = F.aggregate("who", F.lit(0).cast("decimal(38,3)"), lambda a, b: (a + b["share"]).cast("decimal(38,3)"))
+    return found.select(
+        *unit, "from_date", F.date_sub("next", 1).alias("to_date"), F.array_join("who.broker_key", ",").alias("brokers"), total.alias("total_share")
+    )

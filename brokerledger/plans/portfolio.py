@@ -9,18 +9,19 @@ files:
    their country (``PENDIENTE`` or ``ERROR_PAIS``), and replaces each file's
    rows in the movement history;
 3. applies every pending movement, in (file, line) order per policy, to the
-   portfolio (see :mod:`brokerledger.operators.portfolio`), cutting lineage
-   after every wave;
+   portfolio, in one fold per policy (see :mod:`brokerledger.operators.portfolio`);
 4. marks applied movements sent (``ENVIADO``) and records one outcome per
    movement, ``no_effect`` included;
 5. writes the next portfolio version and a run-ledger row per file.
+
+The named queries start from the stored portfolio table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerledger.functions.parsing import file_date
@@ -95,28 +96,32 @@ VERSIONS = "portfolio_versions"
 
 
 def current_portfolio(store: TableStore, before: str | None = None) -> DataFrame | None:
-    """The latest published portfolio version (older than ``before`` when given), or None."""
+    """The latest published portfolio version, or None; with ``before``, the one that this version followed.
+
+    Versions count in the order in which they were published, whatever their names.
+    """
     index = store.read(VERSIONS)
     if index is None:
         return None
     if before is not None:
-        index = index.filter(F.col("version") < F.lit(before))
-    latest = index.orderBy(F.col("version").desc()).first()
+        known = index.filter(F.col("version") == before).agg(F.min("sequence")).first()[0]
+        index = index if known is None else index.filter(F.col("sequence") < known)
+    latest = index.orderBy(F.col("sequence").desc()).first()
     return None if latest is None else store.spark.read.parquet(latest["path"])
 
 
 def publish_portfolio(store: TableStore, portfolio: DataFrame, version: str) -> DataFrame:
     """Write a new portfolio version to its own folder, then record it in the index.
 
-    A version is never overwritten, so readers of an older version are never
-    disturbed; the index row is written last.
+    The index row is written last, so readers never see half a version. The same version again only
+    comes from a rerun of the same files, which rewrites it whole and keeps its place in the order.
     """
     path = store.path(f"portfolio/version={version}")
-    # A version is written once; the same version again only comes from a
-    # rerun of the same files after a failure, which rewrites it whole.
     portfolio.write.mode("overwrite").parquet(path)
-    row = store.spark.createDataFrame([(version, path)], "version string, path string")
-    store.append(VERSIONS, row)
+    index = store.read(VERSIONS)
+    if index is None or index.filter(F.col("version") == version).isEmpty():
+        last = -1 if index is None else index.agg(F.max("sequence")).first()[0]
+        store.append(VERSIONS, store.spark.createDataFrame([(version, last + 1, path)], "version string, sequence bigint, path string"))
     return store.spark.read.parquet(path)
 
 
@@ -132,7 +137,7 @@ def run_movement_job(
     """Process the movement files given; returns (portfolio, history, outcomes) as stored.
 
     ``version`` names the portfolio version this run publishes; the run starts
-    from the latest version older than it, so rerunning the same files after
+    from the latest version published before it, so rerunning the same files after
     a failure gives the same portfolio.
     """
     spark = store.spark
@@ -181,24 +186,26 @@ def _ref(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "ref_codes")
 
 
-def _apply(spark, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return PF.apply_movements(PF.empty_portfolio(spark), applicable(moves), cut=checkpointed)
+def stored_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.stored_rows(read_table(spark, tables_dir, "portfolio"))
+
+
+def _apply(spark, tables_dir, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return PF.apply_movements(stored_portfolio(spark, tables_dir), applicable(moves), cut=checkpointed)
+
+
+def _moves(spark, tables_dir) -> DataFrame:
+    return typed_movements(_credit(spark, tables_dir), _surety(spark, tables_dir), _ref(spark, tables_dir))
 
 
 def whole_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Portfolio after applying every credit and bond movement in order."""
-    moves = typed_movements(_credit(spark, tables_dir), _surety(spark, tables_dir), _ref(spark, tables_dir))
-    portfolio, _ = _apply(spark, moves)
-    return portfolio
+    """The stored portfolio after every credit and bond movement, in order."""
+    return _apply(spark, tables_dir, _moves(spark, tables_dir))[0]
 
 
 def process_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Portfolio after processing every credit and surety movement file."""
-    store = TableStore(spark, new_run_dir(spark, "movements"))
-    portfolio, _history, _outcomes = run_movement_job(
-        _credit(spark, tables_dir), _surety(spark, tables_dir), _ref(spark, tables_dir), store, RUN_DAY
-    )
-    return portfolio
+    """The stored portfolio after processing every credit and surety movement file."""
+    return _job(spark, tables_dir)[0]
 
 
 def _credit_moves(spark, tables_dir) -> DataFrame:
@@ -212,7 +219,7 @@ def _surety_moves(spark, tables_dir) -> DataFrame:
 def upsert_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit portfolio after applying every non-renewal credit movement."""
     moves = _credit_moves(spark, tables_dir).filter(~F.coalesce(F.col("movement_type") == PF.RENEWAL, F.lit(False)))
-    portfolio, _ = _apply(spark, moves)
+    portfolio, _ = _apply(spark, tables_dir, moves)
     return portfolio
 
 
@@ -227,27 +234,37 @@ def _rows_from(portfolio: DataFrame, moves: DataFrame, movement_type: int) -> Da
 def renew_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit portfolio rows last written by a renewal, after applying every credit movement."""
     moves = _credit_moves(spark, tables_dir)
-    portfolio, _ = _apply(spark, moves)
+    portfolio, _ = _apply(spark, tables_dir, moves)
     return _rows_from(portfolio, moves, PF.RENEWAL)
 
 
 def upsert_surety(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bond portfolio after applying every non-renewal bond movement."""
     moves = _surety_moves(spark, tables_dir).filter(~F.coalesce(F.col("movement_type") == PF.RENEWAL, F.lit(False)))
-    portfolio, _ = _apply(spark, moves)
+    portfolio, _ = _apply(spark, tables_dir, moves)
     return portfolio
 
 
 def renew_surety(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every bond renewal after applying all bond movements in order."""
     moves = _surety_moves(spark, tables_dir)
-    _portfolio, outcomes = _apply(spark, moves)
+    _portfolio, outcomes = _apply(spark, tables_dir, moves)
     ren = moves.filter(F.col("movement_type") == PF.RENEWAL).select("batch_name", "line_no", "policy_key", "broker_key")
     return ren.join(outcomes, ["batch_name", "line_no"], "left")
 
 
+def inherit_special_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Special rates of every row that a movement adds to the stored portfolio."""
+    return inherited_rates(stored_portfolio(spark, tables_dir), _moves(spark, tables_dir))
+
+
+def shift_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pending transfers that modifications move, one row per move."""
+    return moved_transfers(stored_portfolio(spark, tables_dir), _moves(spark, tables_dir))
+
+
 def inherited_rates(portfolio: DataFrame, moves: DataFrame) -> DataFrame:
-    """Special rates of every portfolio row that a credit movement adds to ``portfolio``, as they were when it was added.
+    """Special rates of every portfolio row that a movement adds to ``portfolio``, as they were when it was added.
 
     They come from the latest-expiring row of the same policy and broker; zero reads NULL.
     """
@@ -273,7 +290,7 @@ def moved_transfers(portfolio: DataFrame, moves: DataFrame) -> DataFrame:
 
 def rank_renewal_brokers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brokers a renewal would carry per policy, code descending."""
-    portfolio, _ = _apply(spark, _credit_moves(spark, tables_dir))
+    portfolio, _ = _apply(spark, tables_dir, _credit_moves(spark, tables_dir))
     return PF.rank_renewal_brokers(portfolio)
 
 
@@ -291,7 +308,8 @@ def reconcile(portfolio: DataFrame, history: DataFrame) -> DataFrame:
 
 def _job(spark, tables_dir):
     store = TableStore(spark, new_run_dir(spark, "movements"))
-    return run_movement_job(_credit(spark, tables_dir), _surety(spark, tables_dir), _ref(spark, tables_dir), store, RUN_DAY)
+    feeds = _credit(spark, tables_dir), _surety(spark, tables_dir), _ref(spark, tables_dir)
+    return run_movement_job(*feeds, store, RUN_DAY, stored_portfolio(spark, tables_dir))
 
 
 def reconcile_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,7 +366,7 @@ def unapplied_surety(spark: SparkSession, tables_dir: str) -> DataFrame:
 def policy_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending credit movements and the credit portfolio they lead to, stacked in one shape."""
     moves = _credit_moves(spark, tables_dir)
-    portfolio, _ = _apply(spark, moves)
+    portfolio, _ = _apply(spark, tables_dir, moves)
     pending = applicable(moves).select(*PF.PORTFOLIO_COLUMNS).withColumn("row_source", F.lit("movement"))
     rows = portfolio.select(*PF.PORTFOLIO_COLUMNS).withColumn("row_source", F.lit("portfolio"))
     return pending.unionByName(rows)
@@ -363,21 +381,38 @@ def daily_copies(history: DataFrame, days: DataFrame) -> DataFrame:
     return dated.join(days, "snapshot_date", "left_semi").select(*PF.PORTFOLIO_COLUMNS, "snapshot_date")
 
 
+def row_counts(history: DataFrame, days: DataFrame) -> DataFrame:
+    """``portfolio_rows`` at the start of each day in ``days``, as a running sum of the rows that were new since the day before.
+
+    Rows are never removed from the portfolio, so no copy has to be built to be counted.
+    """
+    new = history.filter("is_new").groupBy("valid_from").agg(F.count("*").alias("new"))
+    events = days.select("snapshot_date", F.lit(0).alias("new"), F.lit(True).alias("asked")).unionByName(
+        new.select(F.date_add("valid_from", 1).alias("snapshot_date"), "new", F.lit(False).alias("asked"))
+    )
+    # At most two rows per day; rows that were there from the start have no date and sort first.
+    so_far = F.sum("new").over(Window.orderBy(F.asc_nulls_first("snapshot_date")))
+    counted = events.withColumn("portfolio_rows", so_far).filter("asked")
+    return counted.select("snapshot_date", F.col("portfolio_rows").cast("bigint").alias("portfolio_rows"))
+
+
 def snapshot_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index of the daily portfolio copies over all movement files: day, rows, expired.
 
-    The movements are replayed once. A day's copy is the portfolio before that day's
-    first load. Copies older than three months on the last day are expired and no longer stored.
+    A day's copy is the portfolio before that day's first load. Copies older than three
+    months on the last day are expired: they are counted, but not built or stored.
     """
     store = TableStore(spark, new_run_dir(spark, "snapshots"))
-    moves = typed_movements(_credit(spark, tables_dir), _surety(spark, tables_dir), _ref(spark, tables_dir)).checkpoint()
+    moves = _moves(spark, tables_dir).checkpoint()
     days = moves.select(file_date("batch_name").alias("snapshot_date")).filter("snapshot_date is not null").distinct()
     newest = days.agg(F.max("snapshot_date")).first()[0]
     days = days.withColumn("expired", F.col("snapshot_date") < F.add_months(F.lit(newest), -RETENTION_MONTHS)).checkpoint()
-    history = PF.portfolio_history(PF.empty_portfolio(spark), applicable(moves), cut=checkpointed).checkpoint()
+    history = PF.portfolio_history(stored_portfolio(spark, tables_dir), applicable(moves)).checkpoint()
     kept = daily_copies(history, days.filter("not expired"))
     kept.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(store.path(SNAPSHOTS))
-    counts = daily_copies(history, days).groupBy("snapshot_date").agg(F.count("*").alias("portfolio_rows"))
-    return days.join(counts, "snapshot_date", "left").select(
-        "snapshot_date", F.coalesce("portfolio_rows", F.lit(0)).alias("portfolio_rows"), "expired"
-    )
+    return row_counts(history, days).join(days, "snapshot_date")
+
+
+def portfolio_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged brokers of every stored policy and bond, with their total share."""
+    return PF.coverage(read_table(spark, tables_dir, "portfolio"))

@@ -102,15 +102,15 @@ def route_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _flow_inputs(spark, tables_dir):
-    """Loaded rows, their release, and the portfolio the transactions look up."""
+    """Loaded rows, their release, and the stored portfolio that the transactions look up."""
     loaded = _loaded(spark, tables_dir)
-    released = R.release_parked(loaded)
-    return loaded, released, portfolio_plan.whole_portfolio(spark, tables_dir)
+    return loaded, R.release_parked(loaded), portfolio_plan.stored_portfolio(spark, tables_dir)
 
 
 def stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One staged order per receipt and file."""
-    return RF.stage_orders(_loaded(spark, tables_dir), read_table(spark, tables_dir, "ref_codes"))
+    codes, stored = read_table(spark, tables_dir, "ref_codes"), read_table(spark, tables_dir, "sales_orders")
+    return RF.stage_orders(_loaded(spark, tables_dir), codes, stored)
 
 
 def _transactions(spark, tables_dir):
@@ -130,18 +130,40 @@ def receipt_batch_status_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return RF.batch_status_counts(_loaded(spark, tables_dir), txns)
 
 
-def process_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published transactions of the whole receipt job over every file."""
+def _job(spark, tables_dir) -> TableStore:
+    """The tables that the receipt job leaves over every file."""
     store = TableStore(spark, new_run_dir(spark, "receipts"))
-    loaded_now = dt.datetime(2025, 1, 1, 6, 0, 0)
-    out = receipt_job.run_receipt_job(
-        _raw(spark, tables_dir),
-        read_table(spark, tables_dir, "ref_codes"),
-        portfolio_plan.whole_portfolio(spark, tables_dir),
-        store,
-        loaded_now,
+    codes, orders = (read_table(spark, tables_dir, name) for name in ("ref_codes", "sales_orders"))
+    held = portfolio_plan.stored_portfolio(spark, tables_dir)
+    receipt_job.run_receipt_job(_raw(spark, tables_dir), codes, held, store, dt.datetime(2025, 1, 1, 6, 0, 0), orders)
+    return store
+
+
+def process_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions of the whole receipt job over every file, with their status and number of brokers."""
+    txns = _job(spark, tables_dir).read(receipt_job.TRANSACTIONS)
+    return txns.select(
+        F.col("source_batch").alias("batch_name"), "line_no", F.col("batch_name").alias("published_batch"), "order_id",
+        F.col("event_type").alias("kind"), "product_line", "policy", "year", "bond", "data_date",
+        F.col("value").alias("amount"), "currency_code", "brokers", "status",
     )
-    return out
+
+
+def _assigned(spark, tables_dir) -> DataFrame:
+    store = _job(spark, tables_dir)
+    return RF.published_assignments(store.read(receipt_job.TRANSACTIONS), store.read(receipt_job.ASSIGNMENTS))
+
+
+def receipt_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brokers and shares of every published receipt transaction."""
+    return _assigned(spark, tables_dir).select(
+        F.col("source_batch").alias("batch_name"), "line_no", "broker_key", "share", "order_id", "published_batch"
+    )
+
+
+def premium_by_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issued and collected premium of every broker by month, product line and currency."""
+    return RF.premium_by_broker(_assigned(spark, tables_dir), read_table(spark, tables_dir, "ref_codes"))
 
 
 def carry_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,41 +10,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Flow of a file, by the code its name contains (first match wins, case matters).
 FLOW_CODES = [("MVCAR", "credit"), ("MVFID", "surety"), ("COMRM", "commission")]
 NO_FLOW = "none"
 
 
-def read_delimited_feed(
-    spark: SparkSession, paths: str | Sequence[str], fields: Sequence[str], sep: str = "|"
-) -> DataFrame:
-    """Headerless delimited UTF-8 files to an all-text table.
+def read_delimited_feed(spark: SparkSession, paths: str | Sequence[str], sep: str = "|") -> DataFrame:
+    """Rows of headerless delimited UTF-8 files: ``file_name``, ``line_no`` from 1 and ``fields``.
 
-    Quotes carry no meaning (``quote`` is disabled), an empty field reads as
-    NULL, and every row carries its file name as ``batch_name``. Lines are
-    numbered per file from the scan order for ordering only.
+    An empty field is NULL; all else stays as delivered, quotes and backslashes too. Folders named
+    ``column=value`` under ``paths`` become columns. A file may be read in any number of pieces: each
+    piece counts its lines, and a line's number is its place in the piece plus the lines of the pieces before.
     """
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    df = (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("quote", "\u0000")
-        .option("header", "false")
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .csv(list(paths) if not isinstance(paths, str) else paths)
-    )
-    return df.withColumn("batch_name", F.col("_metadata.file_name"))
-
-
-def read_fixed_width_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Raw lines of fixed-width files with their file name as ``batch_name``."""
-    df = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
-    return df.select(F.col("_metadata.file_name").alias("batch_name"), F.col("value").alias("line"))
+    lines = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
+    lines = lines.withColumns({
+        "file_name": F.col("_metadata.file_name"),
+        "__path": F.col("_metadata.file_path"),
+        "__piece": F.col("_metadata.file_block_start"),
+        "__at": F.monotonically_increasing_id(),
+    })
+    pieces = lines.groupBy("__path", "__piece").agg(F.min("__at").alias("__first"), F.count("*").alias("__lines"))
+    before = Window.partitionBy("__path").orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("__before", F.coalesce(F.sum("__lines").over(before), F.lit(0))).drop("__lines")
+    fields = F.transform(F.split("value", _literally(sep), -1), lambda f: F.nullif(f, F.lit("")))
+    numbered = lines.join(pieces, ["__path", "__piece"])
+    return numbered.withColumns(
+        {"line_no": (F.col("__at") - F.col("__first") + F.col("__before") + 1).cast("bigint"), "fields": fields}
+    ).drop("value", "__path", "__piece", "__at", "__first", "__before")
+
+
+def _literally(sep: str) -> str:
+    return "".join(f"\\x{{{ord(sign):x}}}" for sign in sep)
 
 
 def flow_of(name: str | Column) -> Column:

@@ -1,6 +1,7 @@
 """Rules that only show when jobs run again, or over several files."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -12,8 +13,9 @@ from brokerledger.operators import policyholders as PH
 from brokerledger.operators import portfolio as PF
 from brokerledger.operators import receipt_flow as RF
 from brokerledger.operators import receipts as R
-from brokerledger.plans import accounting, commissions, receipt_job
+from brokerledger.plans import accounting, commissions, receipt_job, receipts
 from brokerledger.plans import portfolio as plan
+from brokerledger.sources.feeds import read_delimited_feed
 from brokerledger.sources.store import TableStore, new_run_dir
 from brokerledger.sources.tables import read_table
 
@@ -92,8 +94,8 @@ def test_portfolio_of_the_odd_tables(spark, odd_tables):
     moves = plan.typed_movements(credit, surety, read_table(spark, odd_tables, "ref_codes"))
     lines = credit.drop("line_no").distinct().count() + surety.drop("line_no").distinct().count()
     assert moves.count() == lines
-    bonds = moves.filter("kind = 'surety' and host_bond is not null")
-    assert bonds.select("policy_key").distinct().count() == bonds.select("product_line", "policy", "bond", "host_bond").distinct().count()
+    whole = moves.filter("product_line is not null and policy is not null")
+    assert whole.select("policy_key").distinct().count() == whole.select("kind", "product_line", "policy").distinct().count()
     errors = moves.filter(F.col("status") == "ERROR_PAIS").filter("kind = 'credit'")
     assert plan.unapplied(moves, PF.empty_portfolio(spark), PF.CREDIT).count() == moves.filter("kind = 'credit'").count() >= errors.count() > 0
 
@@ -141,6 +143,93 @@ def test_receipts_find_their_policy_year_or_bond(spark):
     assert sorted((r.line_no, r.broker_key) for r in assigned.collect()) == [(0, "0001-0000"), (1, "0002-0000"), (4, "0003-0000")]
 
 
+# A made-up issue and two collections that it releases; the fields not named are the same in all rows.
+RECEIPT = {
+    "fecha_datos": "20240105", "cod_operacion": "10100000001", "num_recibo": "7", "tipo_mvto": "13", "num_mvto": "1", "fecha_mvto": "20240105",
+    "tipo_recibo": "1", "importe_total_recibo": "10,00", "importe_cobrado": "10,00", "situacion_recibo": "12", "iddivisa": "978",
+    "idpais": "116", "num_periodo": "1", "cod_riesgo": "1", "cod_gravamen": "1", "importe_mvto_riesgo": "100,05", "cod_aval": "0",
+}
+
+
+def _receipts(spark, rows):
+    fields = ["batch_name", "line_no", *R.RECEIPT_FIELDS]
+    full = [{"batch_name": batch, "line_no": line, **RECEIPT, **own} for batch, line, own in rows]
+    schema = ", ".join(f"{f} {'bigint' if f == 'line_no' else 'string'}" for f in fields)
+    return spark.createDataFrame([tuple(row.get(f) for f in fields) for row in full], schema)
+
+
+def test_released_collection_takes_order_date_and_year_of_its_issue(spark):
+    issue = {"tipo_mvto": "15", "situacion_recibo": "22", "num_recibo": "9", "num_periodo": "2", "fecha_datos": "20240203"}
+    loaded = _receipts(spark, [("f1", 1, {}), ("f1", 2, {"num_recibo": "8"}), ("f2", 5, issue), ("f1", 3, {"cod_riesgo": "4"})])
+    made = RF.classified_movements(loaded, R.release_parked(loaded)).collect()
+    order = "10100000001000009"
+    assert sorted((r.source_batch, r.line_no, r.batch_name, r.event_type, r.order_id, r.year, str(r.data_date)) for r in made) == [
+        ("f1", 1, "f2", "C", order, 2, "2024-02-03"), ("f1", 2, "f2", "C", order, 2, "2024-02-03"), ("f2", 5, "f2", "E", order, 2, "2024-02-03")
+    ]
+
+
+def test_premium_is_split_by_share_and_rounded_once(spark):
+    codes = spark.createDataFrame([("currency", "978", "EUR"), ("currency", "978", "XXX")], "domain string, code string, iso_code string")
+    day = dt.date(2024, 2, 3)
+    parts = [("E", "100.05", 33), ("AE", "-0.05", 33), ("C", "0.01", 15), ("C", "0.01", 20), ("AC", "0.00", 1)]
+    rows = [("A", "101", kind, day, Decimal(amount), "978", Decimal(share), f"o{kind}") for kind, amount, share in parts]
+    rows.append(("B", "101", "CP", day, Decimal("1.00"), "840", Decimal(50), "o"))
+    assigned = spark.createDataFrame(
+        rows, "broker_key string, product_line string, event_type string, data_date date, value decimal(18,2), currency_code string, "
+        "share decimal(18,3), order_id string",
+    )
+    got = sorted(tuple(r) for r in RF.premium_by_broker(assigned, codes).collect())
+    month = dt.date(2024, 2, 1)
+    assert got == [
+        ("A", month, "101", "EUR", Decimal("33.000"), Decimal("0.004"), 4), ("B", month, "101", "840", Decimal("0.000"), Decimal("0.500"), 1)
+    ]
+
+
+def test_every_published_receipt_has_its_brokers(spark, odd_tables):
+    store = receipts._job(spark, odd_tables)
+    txns, assigned = store.read(receipt_job.TRANSACTIONS), RF.published_assignments(*map(store.read, (receipt_job.TRANSACTIONS, receipt_job.ASSIGNMENTS)))
+    sent = {(r.source_batch, r.line_no): r.brokers for r in txns.filter(F.col("status") == RF.SENT_TXN).collect()}
+    found = [(r.source_batch, r.line_no, r.broker_key) for r in assigned.collect()]
+    assert sent and len(found) == len(set(found)) == sum(sent.values()) and {f[:2] for f in found} == set(sent)
+    assert not any(key.startswith("0000") for _, _, key in found)
+
+
+def test_coverage_equals_a_reading_day_by_day(spark):
+    pick = random.Random(4)
+    first = dt.date(2024, 1, 1)
+    rows = []
+    for _ in range(60):
+        start = first + dt.timedelta(pick.randrange(40))
+        rows.append((
+            "101", str(pick.randrange(6)), "0", pick.choice(["0001-0000", "0002-0000", "0000-0000"]), Decimal(pick.choice([50, 100])),
+            start, start + dt.timedelta(pick.randrange(-1, 12)), pick.choice([1, 1, 1, 2]),
+        ))
+    table = spark.createDataFrame(
+        rows, "product_line string, policy string, bond string, broker_key string, share decimal(18,3), start_date date, end_date date, active int"
+    )
+    expected = set()
+    for policy in {r[1] for r in rows}:
+        held = [r for r in rows if r[1] == policy and r[7] == 1 and not r[3].startswith("0000") and r[5] <= r[6]]
+        days = [first + dt.timedelta(d) for d in range(60)]
+        who = []
+        for day in days:
+            shares = {}
+            for r in held:
+                if r[5] <= day <= r[6]:
+                    shares[r[3]] = max(r[4], shares.get(r[3], 0))
+            who.append(sorted(shares.items()))
+        covered = [i for i, shares in enumerate(who) if shares]
+        at = covered[0] if covered else len(days)
+        while covered and at <= covered[-1]:
+            to = at
+            while to < covered[-1] and who[to + 1] == who[at]:
+                to += 1
+            expected.add(("101", policy, "0", days[at], days[to], ",".join(k for k, _ in who[at]), sum(s for _, s in who[at])))
+            at = to + 1
+    got = [tuple(r) for r in PF.coverage(table).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def test_failed_run_is_recorded(spark, small_tables):
     raw = read_table(spark, small_tables, "receipt_movements").drop("num_recibo")
     store = TableStore(spark, new_run_dir(spark, "failing-test"))
@@ -182,3 +271,32 @@ def test_name_patterns(spark):
     match = lambda p: sorted(r[0] for r in names.filter(commissions.name_matches(p)).collect())
     assert match(" a%.txt ") == ["aXb.txt", "ab.txt"] and match("ab_txt") == ["ab.txt", "ab_txt"]
     assert match("AB%") == [] and len(match(None)) == len(match(" ")) == 3
+
+
+def test_lines_are_numbered_when_a_file_is_read_in_pieces(spark, tmp_path):
+    # Made-up lines with signs that other readers treat specially.
+    files = {name: [f'{i}|"q{i}|\\|| é {"x" * (i % 50)}|' for i in range(count)] for name, count in (("a", 3000), ("b", 1), ("c", 700))}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows = read_delimited_feed(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 3
+        got = {(r.file_name, r.line_no): r.fields for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == {(name, i + 1): [f or None for f in line.split("|")] for name, lines in files.items() for i, line in enumerate(lines)}
+
+
+def test_staged_orders_find_their_real_product_and_stored_flags(spark):
+    loaded = _receipts(spark, [("f1", 1, {"cod_garantia": "2", "idpais": "28"}), ("f1", 2, {"num_recibo": "8"}), ("f2", 1, {"cod_garantia": "2"})])
+    codes = spark.createDataFrame(
+        [("product", "101-2-116", "Two", "North"), ("product", "101-0-116", "None", "South")], "domain string, code string, name string, parent_code string"
+    ).withColumn("iso_code", F.lit("x"))
+    live, removed = dt.datetime(2200, 1, 1), dt.datetime(2024, 1, 1)
+    stored = spark.createDataFrame(
+        [("10100000001000007", live, 1, None), ("10100000001000008", removed, 1, 1)], "order_id string, removed_at timestamp, issued int, collected int"
+    )
+    got = sorted((r.batch_name, r.num_recibo, r.product_name, r.business_unit, r.issued_flag, r.collected_flag) for r in RF.stage_orders(loaded, codes, stored).collect())
+    assert got == [("f1", "7", "Two", "North", 1, None), ("f1", "8", "None", "South", None, None), ("f2", "7", "Two", "North", 1, None)]
