@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerledger.functions import parsing as P
+from brokerledger.operators import portfolio as PF
 from brokerledger.operators import products as PR
 from brokerledger.operators import receipt_flow as RF
 from brokerledger.operators import receipts as R
@@ -166,6 +168,30 @@ def premium_by_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RF.premium_by_broker(_assigned(spark, tables_dir), read_table(spark, tables_dir, "ref_codes"))
 
 
+def daily_receipts(loaded: DataFrame, portfolio: DataFrame, movements: DataFrame) -> DataFrame:
+    """Each day's receipt transactions with the brokers that hold the policy once the day's movement files are applied.
+
+    All days are worked out together: the movements are applied once, with every version of
+    every portfolio row kept, and a transaction meets the versions in force on its day.
+    """
+    history = PF.portfolio_history(portfolio, portfolio_plan.applicable(movements)).checkpoint()
+    made = RF.classified_movements(loaded, R.release_parked(loaded))
+    txns, assignments = RF.stage_transactions(made, history)
+    brokers = assignments.select("source_batch", "line_no", "broker_key", "share")
+    return RF.keep_last_transaction(txns).join(brokers, ["source_batch", "line_no"], "left").select(
+        P.file_date("batch_name").alias("day"), F.col("source_batch").alias("batch_name"), "line_no", "order_id",
+        F.col("event_type").alias("kind"), F.col("value").alias("amount"), "broker_key", "share",
+        F.when(F.col("status") == RF.PENDING_TXN, RF.SENT_TXN).otherwise(F.col("status")).alias("status"),
+    )
+
+
+def run_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts of every day, published to the brokers that the portfolio holds after that day's movement files."""
+    feeds_read = [read_table(spark, tables_dir, name) for name in ("credit_movements", "surety_movements", "ref_codes")]
+    movements = portfolio_plan.typed_movements(*feeds_read)
+    return daily_receipts(_loaded(spark, tables_dir), portfolio_plan.stored_portfolio(spark, tables_dir), movements)
+
+
 def carry_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order table after every receipt file, with the flags of live orders carried over."""
     return RF.carry_order_state(read_table(spark, tables_dir, "sales_orders"), _loaded(spark, tables_dir))

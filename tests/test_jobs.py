@@ -300,3 +300,18 @@ def test_staged_orders_find_their_real_product_and_stored_flags(spark):
     )
     got = sorted((r.batch_name, r.num_recibo, r.product_name, r.business_unit, r.issued_flag, r.collected_flag) for r in RF.stage_orders(loaded, codes, stored).collect())
     assert got == [("f1", "7", "Two", "North", 1, None), ("f1", "8", "None", "South", None, None), ("f2", "7", "Two", "North", 1, None)]
+
+
+def test_receipts_go_to_the_brokers_of_their_day(spark):
+    day = lambda n, feed="MVREC": f"7301_{feed}_PRD_2024030{n}"
+    key = {"policy_key": "credit|101|00000001", "product_line": "101", "policy": "00000001", "bond": None}
+    stored = spark.createDataFrame([_movement("credit", 1, None, **key, broker_key="0001-0000")], SCHEMA).select(*PF.PORTFOLIO_COLUMNS)
+    # On the third, the stored broker's interval shrinks to nothing and another broker takes over.
+    ended = {**key, "batch_name": day(3, "MVCAR"), "end_date": dt.date(2024, 1, 1), "active": 0}
+    moves = [_movement("credit", 1, None, **ended, broker_key="0001-0000"), _movement("credit", 2, None, **{**ended, "end_date": dt.date(2024, 12, 31), "active": 1}, broker_key="0002-0000")]
+    issue = {"tipo_mvto": "15", "situacion_recibo": "21"}
+    loaded = _receipts(spark, [(day(n), n, {**issue, "num_recibo": str(n)}) for n in (2, 3, 4)])
+    got = receipts.daily_receipts(loaded, stored, spark.createDataFrame(moves, SCHEMA)).collect()
+    assert sorted((r.day.day, r.line_no, r.broker_key, r.status) for r in got) == [
+        (2, 2, "0001-0000", "ENVIADA"), (3, 3, "0002-0000", "ENVIADA"), (4, 4, "0002-0000", "ENVIADA")
+    ]
