@@ -14,7 +14,8 @@ far as its tags go; tables nested more than ``NESTED`` deep are written as plain
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -64,24 +65,22 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
-        self.counts = {"html": 1}
+        self.places: dict[str, list[int]] = {}  # depths of the open elements of each tag
 
     def close_to(self, depth: int) -> None:
         for element in self.open[depth:]:
-            self.counts[element.tag] -= 1
+            self.places[element.tag].pop()
         del self.open[depth:]
 
+    def innermost(self, tags: Iterable[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
     def end_implied(self, ends: frozenset[str], within: frozenset[str]) -> None:
-        if not any(self.counts.get(tag) for tag in ends):
-            return
-        depth = None
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in within:
-                break
-            if self.open[at].tag in ends:
-                depth = at
-        if depth:
-            self.close_to(depth)
+        """Close the outermost element that ``ends`` here and lies inside every one of ``within``."""
+        limit = self.innermost(within)
+        depths = [held[at] for tag in ends if (held := self.places.get(tag)) and (at := bisect_right(held, limit)) < len(held)]
+        if depths:
+            self.close_to(min(depths))
 
     def end_head(self) -> None:
         """Content of the page ends a head that was left open."""
@@ -106,20 +105,17 @@ class TreeBuilder(HTMLParser):
         element = Element(tag, hidden, int(start) if re.fullmatch(r"[0-9]{1,9}", start) else 1)
         self.open[-1].items.append(element)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
-            self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "html" or not self.counts.get(tag):
-            return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                return self.close_to(depth)
-            if self.open[depth].tag in ("td", "th", "table") and tag not in INSIDE_TABLE:
-                return None  # an end tag in a cell closes nothing outside it
+        depth = self.innermost([tag])
+        # An end tag in a cell closes nothing outside it.
+        if depth and (tag in INSIDE_TABLE or self.innermost(("td", "th", "table")) < depth):
+            self.close_to(depth)
 
     def handle_data(self, data: str) -> None:
         if data.strip():
@@ -164,7 +160,18 @@ def _rows(table: Element) -> Iterator[Element]:
                 yield item
 
 
+def _outside_cells(part: Element) -> Iterator[str]:
+    """Text that stands in a table but in none of its cells; browsers show it before the table."""
+    for item in part.items:
+        if isinstance(item, str):
+            yield from item.split()
+        elif item.tag in ("thead", "tbody", "tfoot", "tr") and not item.hidden:
+            yield from _outside_cells(item)
+
+
 def _write_table(page: Page, table: Element, depth: int) -> None:
+    if stray := " ".join(_outside_cells(table)):
+        page.write(stray)
     lines: list[list[str]] = []
     for row in _rows(table):
         cells = [x for x in row.items if isinstance(x, Element) and not x.hidden] if row.tag == "tr" else [row]

@@ -1,4 +1,4 @@
-"""Source audit, tokens and importance resampling against plain versions, on small made-up rows."""
+"""Source audit, tokens and importance resampling against plain versions, on small made-up rows; odd web pages."""
 
 import base64
 import hashlib
@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from brokerledger.llm import byte_bpe, queries, resampling, source_audit
+from brokerledger.llm import byte_bpe, html_text, queries, resampling, source_audit
 
 DOCS = "doc_id long, text string, lang string, source string, rank long"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -181,3 +182,27 @@ def test_checksums_of_all_lengths_and_of_cut_arrays():
 def test_resampling_of_nothing_is_empty(spark):
     empty = documents(spark, [])
     assert resampling.resample(empty, empty).collect() == []
+
+
+# Pages
+
+
+def test_text_in_a_table_outside_its_cells_stands_before_the_table(spark):
+    pages = [
+        "<p>a<table>stray<tr><td>cell", "<table><tr><td>one<td>two</tr>loose <tbody>more<tr>row text<th>head</table>after",
+        "<table hidden>gone<tr><td>gone</table>",
+    ]
+    frame = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "n int, html string")
+    got = [r.text for r in frame.select("n", html_text.extract_text("html").alias("text")).orderBy("n").collect()]
+    assert [" ".join(text.split()) for text in got] == ["a stray cell", "loose more row text one two head after", ""]
+    assert "stray\ncell" in got[0]
+
+
+def test_time_grows_with_the_length_of_a_nested_page_only():
+    def seconds(count):
+        builder, start = html_text.TreeBuilder(), time.process_time()
+        builder.feed("<div><span>" * count + "<p>x</p></b>" * count)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40000) < 5
