@@ -283,7 +283,7 @@ def audit_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top_
 
     spark = documents.sparkSession
     places = [(i, lang, source) for i, (lang, source) in enumerate(sources.names)]
-    named = F.broadcast(spark.createDataFrame(places, "place int, lang string, source string"))
+    named = spark.createDataFrame(places, "place int, lang string, source string")
     other = named.select(F.col("place").alias("other"), "lang", F.col("source").alias("item"))
     summed = kept.mapInArrow(lambda batches: compare_sources(batches, shares), FOUND).groupBy("source", "item").agg(F.sum("value").alias("value"))
     summed = summed.select(F.col("source").alias("place"), F.col("item").cast("int").alias("other"), "value")
