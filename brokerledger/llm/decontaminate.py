@@ -1,7 +1,9 @@
 """Search for benchmark items in a corpus: n-gram seeds, then Smith-Waterman.
 
-Words are runs of letters and digits in lower case. A document and an item that
-share a run of ``GRAM`` words become candidates, wherever in the item the run stands.
+Words are runs of letters and digits in lower case, in any alphabet; in scripts written
+without spaces every character is a word. A document and an item that share a run of
+``GRAM`` words become candidates, wherever in the item the run stands. A shorter item,
+such as a bare answer, is found where a line of a document holds just its words.
 Each shared run marks a stretch of the document, which is aligned word by word with the
 item; changed, added and dropped words lower the score. Stretches that hold too few of
 the item's words to reach the wanted score, as where only a common phrase is shared,
@@ -10,17 +12,18 @@ are not aligned.
 While the corpus is read, a bitmap of fixed size (``SLOTS`` bits, whatever the size of
 the benchmark) tells n-grams that no item has. The rest is joined exactly.
 
-Defined results: null and empty texts and items under ``GRAM`` words match nothing;
-repeated items are reported once per ``item_id``; an empty table gives no rows.
+Defined results: null and empty texts and items without a word match nothing; repeated items are reported once per ``item_id``; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,25 +34,42 @@ SLOTS = 1 << 24
 MATCH, MISMATCH, GAP = 2, -1, -1
 SAME_ITEM = 0.6  # score from which a document counts as contaminated
 
-_BLANKS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+_BLANKS = bytes(c if c >= 128 or c == 10 or chr(c).isalnum() else 32 for c in range(256))
+# Beyond ASCII: a character that is a word by itself, or one that belongs to no word.
+_APART = regex.compile(
+    r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])|[^\p{L}\p{M}\p{N}\x00-\x7F]"
+)
 
 
-def word_codes(text: str | None) -> np.ndarray:
-    """A number for each word of the text."""
-    words = (text or "").lower().encode().translate(_BLANKS).split()
-    return np.fromiter(map(crc32, words), np.uint64, len(words))
+def line_codes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word of the text, and the number of words in each line."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _APART.sub(r" \1 ", text)
+    lines = [line.split() for line in text.encode().translate(_BLANKS).split(b"\n")]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    return np.fromiter(map(crc32, chain.from_iterable(lines)), np.uint64, sizes.sum()), sizes
 
 
-def grams(codes: np.ndarray) -> np.ndarray:
-    """A number below 2**63 for each run of GRAM words."""
-    if len(codes) < GRAM:
-        return np.zeros(0, np.int64)
-    last = len(codes) - GRAM + 1
-    mixed = np.zeros(last, np.uint64)
-    for k in range(GRAM):
-        mixed = (mixed + codes[k : last + k]) * np.uint64(0x9E3779B97F4A7C15)
+def run_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """A number below 2**63 for each run of words, given the runs' first words, their second words and so on."""
+    mixed = np.full(len(words[0]), len(words), np.uint64)
+    for codes in words:
+        mixed = (mixed + codes) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed >> np.uint64(1)).astype(np.int64)
+    return (mixed >> np.uint64(1)).view(np.int64)
+
+
+def seeds(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of each run of GRAM words and of each shorter line."""
+    last = max(len(codes) - GRAM + 1, 0)
+    hashes, places = [run_hashes([codes[k : last + k] for k in range(GRAM)])], [np.arange(last)]
+    if sizes.min() < GRAM:
+        starts = np.cumsum(sizes) - sizes
+        for size in range(1, GRAM):
+            places.append(at := starts[sizes == size])
+            hashes.append(run_hashes([codes[at + k] for k in range(size)]))
+    return np.concatenate(hashes), np.concatenate(places)
 
 
 def slots(found: np.ndarray) -> np.ndarray:
@@ -60,11 +80,16 @@ def _find_grams(batches: Iterator[pa.RecordBatch], known: np.ndarray | None) ->
     for batch in batches:
         owner, gram, at = [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            found = grams(word_codes(text))
-            place = np.arange(len(found)) if known is None else np.flatnonzero(known[slots(found)])
+            codes, sizes = line_codes(text)
+            if known is None:  # an item counts as one line
+                sizes = np.array([len(codes)])
+            found, place = seeds(codes, sizes)
+            if known is not None:
+                some = known[slots(found)]
+                found, place = found[some], place[some]
             if len(place):
                 owner.append(np.full(len(place), row))
-                gram.append(found[place])
+                gram.append(found)
                 at.append(place)
         flat = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (owner, gram, at)]
         columns = [batch.column("name").take(pa.array(flat[0])), pa.array(flat[1]), pa.array(flat[2])]
@@ -101,9 +126,9 @@ def _align(batches: Iterator[pa.RecordBatch], same_item: float) -> Iterator[pa.R
     for batch in batches:
         owner, items, scores = [], [], []
         for row, (text, wanted) in enumerate(zip(batch.column("text").to_pylist(), batch.column("items").to_pylist())):
-            codes = word_codes(text)
+            codes, _ = line_codes(text)
             for one in wanted:
-                item = word_codes(one["text"])
+                item, _ = line_codes(one["text"])
                 reach, score, end = len(item) // 2 + 8, 0.0, 0
                 stretches: list[list[int]] = []
                 for start in sorted(one["starts"]):
