@@ -427,14 +427,22 @@ CUBE_DIMENSIONS = (
 CUBE_MEASURES = ("collected_amount", "collected_commission")
 
 
-def query_cube(facts: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sums of the chosen measures and number of lines per combination of the chosen dimensions."""
+def cube_totals(facts: DataFrame) -> DataFrame:
+    """Sent lines summed by every dimension of the cube, one of which is the file."""
+    sums = [F.sum(m).cast("decimal(38,3)").alias(m) for m in CUBE_MEASURES]
+    return (
+        facts.withColumn("product_line", F.substring("policy", 1, 3))
+        .groupBy(*CUBE_DIMENSIONS).agg(*sums, F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def query_cube(totals: DataFrame, dimensions: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sums of the chosen measures and number of lines per combination of the chosen dimensions, from stored totals."""
     unknown = [*(set(dimensions) - set(CUBE_DIMENSIONS)), *(set(measures) - set(CUBE_MEASURES))]
     if unknown:
         raise ValueError(f"not a dimension or measure of the cube: {', '.join(sorted(unknown))}")
-    rows = facts.withColumn("product_line", F.substring("policy", 1, 3))
     sums = [F.sum(m).cast("decimal(38,3)").alias(m) for m in dict.fromkeys(measures)]
-    return rows.groupBy(*dict.fromkeys(dimensions)).agg(*sums, F.count(F.lit(1)).alias("lines"))
+    return totals.groupBy(*dict.fromkeys(dimensions)).agg(*sums, F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"))
 
 
 def settlement_cube(header: DataFrame) -> DataFrame:

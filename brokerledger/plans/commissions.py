@@ -194,9 +194,10 @@ def query_cube(
     dimensions: Sequence[str] = ("company", "commission_type", "country_id"),
     measures: Sequence[str] = C.CUBE_MEASURES,
 ) -> DataFrame:
-    """Sent commission lines summed by any dimensions and measures."""
-    facts = C.correct_country(C.sent_lines(_lines(spark, tables_dir)), _brokers(spark, tables_dir))
-    return C.query_cube(facts, dimensions, measures)
+    """Sent commission lines summed by any dimensions and measures, from totals stored per file."""
+    store = TableStore(spark, new_run_dir(spark, "commission-totals"))
+    totals = job.store_totals(_lines(spark, tables_dir), _brokers(spark, tables_dir), store)
+    return C.query_cube(totals, dimensions, measures)
 
 
 def name_matches(pattern: str | None) -> Column:

@@ -13,7 +13,7 @@ from brokerledger.operators import policyholders as PH
 from brokerledger.operators import portfolio as PF
 from brokerledger.operators import receipt_flow as RF
 from brokerledger.operators import receipts as R
-from brokerledger.plans import accounting, commissions, receipt_job, receipts
+from brokerledger.plans import accounting, commission_job, commissions, receipt_job, receipts
 from brokerledger.plans import portfolio as plan
 from brokerledger.sources.feeds import read_delimited_feed
 from brokerledger.sources.store import TableStore, new_run_dir
@@ -266,6 +266,29 @@ def test_cube_totals_do_not_depend_on_the_dimensions(spark, small_tables):
         commissions.query_cube(spark, small_tables, ["broker"])
 
 
+def test_cube_totals_of_a_file_are_replaced_with_it(spark, small_tables):
+    lines, brokers = (read_table(spark, small_tables, t) for t in ("commission_lines", "brokers"))
+    store = TableStore(spark, new_run_dir(spark, "totals-test"))
+    dimensions = ["batch_name", "company", "currency"]
+
+    def cube(totals):
+        return {tuple(r) for r in C.query_cube(totals, dimensions, C.CUBE_MEASURES).collect()}
+
+    before = cube(commission_job.store_totals(lines, brokers, store))
+    facts = C.correct_country(C.sent_lines(lines), brokers)
+    sums = [F.sum(m).cast("decimal(38,3)") for m in C.CUBE_MEASURES]
+    assert before == {tuple(r) for r in facts.groupBy(*dimensions).agg(*sums, F.count("*")).collect()}
+    # One file comes again with half its lines, another with none that count.
+    again, empty = sorted({row[0] for row in before})[:2]
+    fewer = lines.filter((F.col("batch_name") == again) & (F.col("line_no") % 2 == 0))
+    short = lines.filter(F.col("batch_name") == empty).withColumn("line", F.lit("short"))
+    after = cube(commission_job.store_totals(fewer.unionByName(short), brokers, store))
+    assert {row for row in after if row[0] != again} == {row for row in before if row[0] not in (again, empty)}
+    half = C.cube_totals(C.correct_country(C.sent_lines(fewer), brokers))
+    assert {row for row in after if row[0] == again} == cube(half)
+    assert commission_job.store_totals(lines.limit(0), brokers, TableStore(spark, new_run_dir(spark, "no-totals"))).count() == 0
+
+
 def test_name_patterns(spark):
     names = spark.createDataFrame([("aXb.txt",), ("ab_txt",), ("ab.txt",)], "batch_name string")
     match = lambda p: sorted(r[0] for r in names.filter(commissions.name_matches(p)).collect())
