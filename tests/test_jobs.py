@@ -46,6 +46,24 @@ def test_rerun_without_rows_clears_the_file(spark):
     assert [tuple(r) for r in store.read("t").select("batch_name", "n").collect()] == [("20240102", 2)]
 
 
+def test_file_run_again_is_worked_out_once_and_written_by_several_tasks(spark):
+    store = TableStore(spark, new_run_dir(spark, "store-once"))
+    store.replace_batches("t", spark.createDataFrame([("a", 1), ("b", 2)], "batch_name string, n int"), ["a", "b"])
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(n: int) -> int:
+        worked_out.add(1)
+        return n
+
+    rows = spark.range(0, 40, 1, 4).select(F.lit("a").alias("batch_name"), F.udf(count, "int").asNondeterministic()(F.col("id").cast("int")).alias("n"))
+    store.replace_batches("t", rows.filter("n >= 0"), ["a"])
+    assert worked_out.value == 40
+    stored = store.read("t")
+    assert sorted(r.n for r in stored.filter("batch_name = 'a'").collect()) == list(range(40))
+    assert [r.n for r in stored.filter("batch_name = 'b'").collect()] == [2]
+    assert stored.filter("batch_name = 'a'").select("_metadata.file_path").distinct().count() == 4
+
+
 def test_month_without_a_fitting_period_stays(spark):
     months = spark.createDataFrame([("202401",), ("202402",)], "close_month string")
     live = dt.datetime(2200, 1, 1)
