@@ -20,6 +20,7 @@ The named queries start from the stored portfolio table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from brokerledger.operators import movements as M
 from brokerledger.operators import portfolio as PF
 from brokerledger.operators.receipts import first_copy_per_file
 from brokerledger.sources import ledger
-from brokerledger.sources.store import TableStore, new_run_dir
+from brokerledger.sources.store import TableStore, batch_names, new_run_dir, partition_dir, checkpointed
 from brokerledger.sources.tables import read_table
 
 INTERFACE = "MOVEMENTS"
@@ -39,6 +40,7 @@ SNAPSHOTS = "portfolio_snapshots"
 SNAPSHOT_INDEX = "portfolio_snapshot_index"
 RETENTION_MONTHS = 3
 RUN_DAY = dt.date(2025, 1, 1)
+COPIES_AT_ONCE = 4
 
 
 def typed_movements(credit_raw: DataFrame, surety_raw: DataFrame, ref_codes: DataFrame) -> DataFrame:
@@ -55,11 +57,6 @@ def applicable(movements: DataFrame) -> DataFrame:
     return movements.filter((F.col("status") == M.PENDING) & keyed)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (cuts lineage)."""
-    return df.checkpoint(eager=True)
-
-
 def snapshot(store: TableStore, portfolio: DataFrame, day: dt.date) -> DataFrame:
     """Take the day's copy if none exists yet and mark copies older than the retention expired.
 
@@ -148,13 +145,10 @@ def run_movement_job(
         portfolio = PF.empty_portfolio(spark)
     snapshot(store, portfolio, day)
     moves = typed_movements(credit_raw, surety_raw, ref_codes)
-    batches = sorted(
-        r[0] for r in moves.select("batch_name").distinct().collect() if r[0] is not None
-    )
+    batches = batch_names(credit_raw.select("batch_name").unionByName(surety_raw.select("batch_name")))
     try:
         history = checkpointed(moves)
         nxt, outcomes = PF.apply_movements(portfolio, applicable(history), cut=checkpointed)
-        outcomes = checkpointed(outcomes)
         store.replace_batches(OUTCOMES, outcomes, batches)
         nxt = publish_portfolio(store, nxt, version or f"{started:%Y%m%d%H%M%S%f}")
         applied = outcomes.select(F.col("batch_name").alias("__b"), F.col("line_no").alias("__l")).distinct()
@@ -381,6 +375,21 @@ def daily_copies(history: DataFrame, days: DataFrame) -> DataFrame:
     return dated.join(days, "snapshot_date", "left_semi").select(*PF.PORTFOLIO_COLUMNS, "snapshot_date")
 
 
+def write_copies(store: TableStore, history: DataFrame, days: DataFrame) -> None:
+    """Store the copy of each day in ``days`` as a partition of the snapshot table.
+
+    Each copy is filtered from the history and written where it is read, so that no row is shuffled
+    or sorted. A few are written at once, as one alone may not keep all executors busy.
+    """
+    def write(day: dt.date) -> None:
+        one = store.spark.range(1).select(F.lit(day).alias("snapshot_date"))
+        path = partition_dir(store.path(SNAPSHOTS), "snapshot_date", f"{day}")
+        daily_copies(history, one).drop("snapshot_date").write.parquet(path)
+
+    with ThreadPoolExecutor(COPIES_AT_ONCE) as pool:
+        list(pool.map(write, [r[0] for r in days.select("snapshot_date").collect()]))
+
+
 def row_counts(history: DataFrame, days: DataFrame) -> DataFrame:
     """``portfolio_rows`` at the start of each day in ``days``, as a running sum of the rows that were new since the day before.
 
@@ -403,13 +412,12 @@ def snapshot_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     months on the last day are expired: they are counted, but not built or stored.
     """
     store = TableStore(spark, new_run_dir(spark, "snapshots"))
-    moves = _moves(spark, tables_dir).checkpoint()
+    moves = checkpointed(_moves(spark, tables_dir))
     days = moves.select(file_date("batch_name").alias("snapshot_date")).filter("snapshot_date is not null").distinct()
     newest = days.agg(F.max("snapshot_date")).first()[0]
-    days = days.withColumn("expired", F.col("snapshot_date") < F.add_months(F.lit(newest), -RETENTION_MONTHS)).checkpoint()
-    history = PF.portfolio_history(stored_portfolio(spark, tables_dir), applicable(moves)).checkpoint()
-    kept = daily_copies(history, days.filter("not expired"))
-    kept.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(store.path(SNAPSHOTS))
+    days = checkpointed(days.withColumn("expired", F.col("snapshot_date") < F.add_months(F.lit(newest), -RETENTION_MONTHS)))
+    history = checkpointed(PF.portfolio_history(stored_portfolio(spark, tables_dir), applicable(moves)))
+    write_copies(store, history, days.filter("not expired"))
     return row_counts(history, days).join(days, "snapshot_date")
 
 

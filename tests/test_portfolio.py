@@ -131,6 +131,10 @@ def test_daily_copies_hold_the_state_before_the_days_first_load(spark):
     assert sorted((r.snapshot_date.day, r.broker_key, int(r.share)) for r in copies) == [
         (2, "A", 50), (3, "A", 50), (3, "B", 10), (5, "A", 50), (5, "B", 10), (6, "A", 20), (6, "B", 10)
     ]
+    store = TableStore(spark, new_run_dir(spark, "copies"))
+    plan.write_copies(store, history, days)
+    written = store.read(plan.SNAPSHOTS)
+    assert sorted(map(str, written.select(*copies[0].__fields__).collect())) == sorted(map(str, copies))
     counts = plan.row_counts(history, days).collect()
     assert sorted((r.snapshot_date.day, r.portfolio_rows) for r in counts) == [(1, 0), (2, 1), (3, 2), (5, 2), (6, 2)]
 
