@@ -15,7 +15,7 @@ from brokerledger.operators import receipts as R
 from brokerledger.plans import portfolio as portfolio_plan
 from brokerledger.plans import receipt_job
 from brokerledger.sources import feeds
-from brokerledger.sources.store import TableStore, new_run_dir
+from brokerledger.sources.store import TableStore, new_run_dir, checkpointed
 from brokerledger.sources.tables import read_table
 
 
@@ -27,6 +27,11 @@ def _loaded(spark, tables_dir) -> DataFrame:
     return R.new_receipt_rows(R.valid_receipts(_raw(spark, tables_dir)))
 
 
+def _loaded_once(spark, tables_dir) -> DataFrame:
+    """The loaded rows, stored for queries that use them several times."""
+    return checkpointed(_loaded(spark, tables_dir))
+
+
 def quarantine_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reason per receipt row: the first failing rule, NULL when valid. Valid rows and rejects are written apart."""
     tagged = R.quarantine_receipts(_raw(spark, tables_dir))
@@ -72,14 +77,13 @@ def order_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def release_parked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The file that releases each parked early collection, if any."""
-    return R.release_parked(_loaded(spark, tables_dir))
+    return R.release_parked(_loaded_once(spark, tables_dir))
 
 
 def receipt_parking_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collections still parked after the last file, with their age in days."""
-    raw = _raw(spark, tables_dir)
-    loaded = R.new_receipt_rows(R.valid_receipts(raw))
-    return R.parking_age(R.release_parked(loaded), raw.select("batch_name"))
+    release = R.release_parked(_loaded_once(spark, tables_dir))
+    return R.parking_age(release, _raw(spark, tables_dir).select("batch_name"))
 
 
 def distinct_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +109,7 @@ def route_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _flow_inputs(spark, tables_dir):
     """Loaded rows, their release, and the stored portfolio that the transactions look up."""
-    loaded = _loaded(spark, tables_dir)
+    loaded = _loaded_once(spark, tables_dir)
     return loaded, R.release_parked(loaded), portfolio_plan.stored_portfolio(spark, tables_dir)
 
 
@@ -116,20 +120,21 @@ def stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _transactions(spark, tables_dir):
+    """The loaded rows, their transactions and the brokers of these."""
     loaded, released, portfolio = _flow_inputs(spark, tables_dir)
-    return RF.stage_transactions(RF.classified_movements(loaded, released), portfolio)
+    return loaded, *RF.stage_transactions(RF.classified_movements(loaded, released), portfolio)
 
 
 def keep_last_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged receipt transactions reduced to the highest sequence per transaction key."""
-    txns, _assignments = _transactions(spark, tables_dir)
+    _loaded_rows, txns, _assignments = _transactions(spark, tables_dir)
     return RF.keep_last_transaction(txns)
 
 
 def receipt_batch_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per receipt file: rows loaded, without broker, without policy."""
-    txns, _ = _transactions(spark, tables_dir)
-    return RF.batch_status_counts(_loaded(spark, tables_dir), txns)
+    loaded, txns, _ = _transactions(spark, tables_dir)
+    return RF.batch_status_counts(loaded, txns)
 
 
 def _job(spark, tables_dir) -> TableStore:
@@ -174,9 +179,10 @@ def daily_receipts(loaded: DataFrame, portfolio: DataFrame, movements: DataFrame
     All days are worked out together: the movements are applied once, with every version of
     every portfolio row kept, and a transaction meets the versions in force on its day.
     """
-    history = PF.portfolio_history(portfolio, portfolio_plan.applicable(movements)).checkpoint()
+    history = PF.portfolio_history(portfolio, portfolio_plan.applicable(movements))
+    history = checkpointed(history)
     made = RF.classified_movements(loaded, R.release_parked(loaded))
-    txns, assignments = RF.stage_transactions(made, history)
+    txns, assignments = RF.stage_transactions(made, history, checkpointed)
     brokers = assignments.select("source_batch", "line_no", "broker_key", "share")
     return RF.keep_last_transaction(txns).join(brokers, ["source_batch", "line_no"], "left").select(
         P.file_date("batch_name").alias("day"), F.col("source_batch").alias("batch_name"), "line_no", "order_id",
@@ -189,7 +195,7 @@ def run_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts of every day, published to the brokers that the portfolio holds after that day's movement files."""
     feeds_read = [read_table(spark, tables_dir, name) for name in ("credit_movements", "surety_movements", "ref_codes")]
     movements = portfolio_plan.typed_movements(*feeds_read)
-    return daily_receipts(_loaded(spark, tables_dir), portfolio_plan.stored_portfolio(spark, tables_dir), movements)
+    return daily_receipts(_loaded_once(spark, tables_dir), portfolio_plan.stored_portfolio(spark, tables_dir), movements)
 
 
 def carry_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:

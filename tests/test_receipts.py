@@ -110,3 +110,15 @@ def test_parking_age_counts_days_to_last_file(spark, tables):
     rel = Q.release_parked(spark, tables)
     assert age.count() == rel.filter(F.col("released_batch").isNull()).count()
     assert age.filter("age_days < 0 or file_date is null").count() == 0
+
+
+def test_number_rules_hold_for_each_field(spark):
+    # Made-up values of one optional number field; all other fields are fine.
+    wanted = {
+        None: None, "7": None, "7.": None, ".5": None, "": "cast", ".": "cast", "1.2.3": "cast",
+        "1;2": "number", "7\n": "number", "+7": "number", "-7": "number",
+    }
+    fields = {c: "20240101" if c in R.DATE_FIELDS else "1" for c in R.RECEIPT_FIELDS if c != "cod_gravamen"}
+    raw = spark.createDataFrame([(v,) for v in wanted], "cod_gravamen string")
+    raw = raw.withColumns({c: F.lit(v) for c, v in fields.items()})
+    assert {r.cod_gravamen: r.reason for r in R.quarantine_receipts(raw).collect()} == wanted
