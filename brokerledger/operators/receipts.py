@@ -132,17 +132,17 @@ NO_TRANSACTION = "NONE"
 PARKED_PAIR = (13, 12)
 RELEASING_PAIR = (15, 22)
 
+# Days of the calendar as yyyyMMdd, or nothing, each followed by a semicolon.
+_EVERY_YEAR = (
+    "(?:(?:0[13578]|1[02])(?:0[1-9]|[12][0-9]|3[01])|(?:0[469]|11)(?:0[1-9]|[12][0-9]|30)|02(?:0[1-9]|1[0-9]|2[0-8]))"
+)
+_LEAP_YEAR = "(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+_DATE_TEXTS = f"^(?:(?:[0-9]{{4}}{_EVERY_YEAR}|{_LEAP_YEAR}0229)?+;)*+$"
+
 # Decimal numbers, each followed by a semicolon.
 _DECIMAL_TEXTS = r"^(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++);)*+$"
 
 
-def _any(conds: list[Column]) -> Column:
-    out = F.lit(False)
-    for c in conds:
-        out = out | F.coalesce(c, F.lit(False))
-    return out
-
-
 def quarantine_receipts(raw: DataFrame) -> DataFrame:
     """Every receipt row with its rejection ``reason`` (NULL for valid rows).
 
@@ -152,7 +152,7 @@ def quarantine_receipts(raw: DataFrame) -> DataFrame:
     the scan, so validation costs no shuffle.
     """
     normalised = {
-        f"checked_{c}": F.translate(F.regexp_replace(F.col(c), "^ +", ""), ",", ".")
+        f"checked_{c}": F.translate(F.ltrim(c), ",", ".")
         for c in NORMALISED_NUMBER_FIELDS
     }
     tagged = raw.withColumns(normalised)
@@ -161,19 +161,22 @@ def quarantine_receipts(raw: DataFrame) -> DataFrame:
 
 
 def _reason_on(overrides: dict[str, Column]) -> Column:
-    """First failing rule: ``required``, ``date``, ``number``, ``cast``; NULL when valid."""
+    """First failing rule: ``required``, ``date``, ``number``, ``cast``; NULL when valid.
+
+    Each rule is one search over all its fields. Rules written out field by field make generated code
+    that is too long for the JVM to compile, and then every row is checked by its interpreter.
+    """
     def c(name: str) -> Column:
         return overrides.get(name, F.col(name))
 
-    required = _any([c(x).isNull() | (F.trim(c(x)) == "") for x in REQUIRED_FIELDS])
-    # One search over all fields of a kind; NULL fields are left out.
+    # The search for a blank field is NULL if it finds none but some field is missing.
+    required = F.coalesce(F.array_contains(F.array(*[F.trim(c(x)) for x in REQUIRED_FIELDS]), ""), F.lit(True))
+    # NULL fields are left out.
     joined = lambda sep, names: F.concat_ws(sep, *[c(x) for x in names], F.lit(""))
     date_chars = joined("", DATE_FIELDS).rlike("[^0-9]")
     number_chars = joined("", UNSIGNED_NUMBER_FIELDS).rlike("[^0-9.]") | joined("", SIGNED_NUMBER_FIELDS).rlike("[^0-9.-]")
-    bad_date = _any(
-        [(c(x) != "") & ((F.length(c(x)) != 8) | F.try_to_date(c(x), "yyyyMMdd").isNull()) for x in DATE_FIELDS]
-    )
     # No field that passed the character rules holds a semicolon.
+    bad_date = ~joined(";", DATE_FIELDS).rlike(_DATE_TEXTS)
     bad_number = ~joined(";", dict.fromkeys(UNSIGNED_NUMBER_FIELDS + SIGNED_NUMBER_FIELDS)).rlike(_DECIMAL_TEXTS)
     return (
         F.when(required, F.lit("required"))
@@ -209,15 +212,11 @@ def new_receipt_rows(valid: DataFrame) -> DataFrame:
     A row whose key has a NULL never matches, so it loads every time. Rows of
     the first file holding a key all load, even when they differ elsewhere.
     """
-    rows = first_copy_per_file(valid)
-    keyed = _all_present(HISTORY_KEY)
-    first_file = (
-        valid.filter(keyed)
-        .groupBy(*HISTORY_KEY)
-        .agg(F.min("batch_name").alias("__first_file"))
-    )
-    j = rows.join(first_file, HISTORY_KEY, "left")
-    return j.filter(~keyed | (F.col("batch_name") == F.col("__first_file"))).drop("__first_file")
+    # Copies of a row share its key, so one exchange by key serves both steps and each row moves once.
+    rows = first_copy_per_file(valid.repartition(*HISTORY_KEY))
+    first_file = F.min("batch_name").over(Window.partitionBy(*HISTORY_KEY))
+    j = rows.withColumn("__first_file", first_file)
+    return j.filter(~_all_present(HISTORY_KEY) | (F.col("batch_name") == F.col("__first_file"))).drop("__first_file")
 
 
 def _all_present(cols: list[str]) -> Column:

@@ -1,5 +1,7 @@
 """Receipt flow: validation, first loads, classification, collapse, latest state, release."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,26 @@ def _df(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
+def test_validation_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM leaves methods of more than 8,000 bytes to its interpreter."""
+    for checked in (R.quarantine_receipts, R.valid_receipts):
+        checked(_df(spark, [_row("f1", 1)])).explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) <= 8000
+
+
+def test_dates_must_be_in_the_calendar(spark):
+    days = ["20240229", "20000229", "20230430", "", None, "20230229", "19000229", "20230431", "20231301", "20230100", "2023043"]
+    rows = [_row("f1", n, fecha_pago=day) for n, day in enumerate(days)]
+    got = {r.line_no: r.reason for r in R.quarantine_receipts(_df(spark, rows)).collect()}
+    assert [got[n] for n in range(len(days))] == [None] * 5 + ["cast"] * 6
+
+
+def test_loading_moves_each_row_once(spark, capsys):
+    R.new_receipt_rows(_df(spark, [_row("f1", 1), _row("f2", 1)])).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_reasons_follow_rule_order(spark):
     rows = [
         _row("f1", 1),
