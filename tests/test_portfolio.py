@@ -209,3 +209,15 @@ def test_job_starts_from_the_stored_portfolio(spark, small_tables):
     assert portfolio.count() > stored.count()
     untouched = portfolio.filter(F.col("source_batch").isNull()).count()
     assert 0 < untouched <= stored.count()
+
+
+def test_applied_movements_are_marked_without_a_lookup(spark, small_tables, capsys):
+    feeds = [read_table(spark, small_tables, name) for name in ("credit_movements", "surety_movements", "ref_codes")]
+    store = TableStore(spark, new_run_dir(spark, "sent-test"))
+    _, history, outcomes = plan.run_movement_job(*feeds, store, D1(2025, 1, 1), plan.stored_portfolio(spark, small_tables))
+    line = lambda df: sorted(tuple(r) for r in df.select("batch_name", "line_no").collect())
+    sent = history.filter(F.col("status") == PF.SENT)
+    assert 0 < sent.count() < history.count()
+    assert line(sent) == line(outcomes)
+    plan.mark_sent(history).explain()
+    assert "Join" not in capsys.readouterr().out
