@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brokerledger.operators import receipts as R
+from brokerledger.plans import receipt_job
 from brokerledger.plans import receipts as Q
 from brokerledger.plans import reference_sql
 from tests.oracle import assert_matches_sql
@@ -82,6 +83,20 @@ def test_first_file_loads_and_null_keys_always_load(spark):
     assert got == [("f1", 1), ("f1", 3), ("f1", 4), ("f2", 2)]
 
 
+def test_distinct_lines_are_told_apart_by_every_field(spark, capsys):
+    rows = _df(spark, [
+        _row("f1", 1, desc_mvto="ab", desc_tipo_recibo="c"), _row("f1", 2, desc_mvto="a", desc_tipo_recibo="bc"),
+        _row("f1", 3, desc_mvto="", desc_tipo_recibo="c"), _row("f1", 4, desc_mvto=None, desc_tipo_recibo="c"),
+        _row("f1", 5, desc_mvto="c", desc_tipo_recibo=None), _row("f1", 6, desc_mvto="c", desc_tipo_recibo=None),
+        _row("f2", 1),
+    ])
+    counts = receipt_job.distinct_lines(rows)
+    assert {tuple(r) for r in counts.collect()} == {("f1", 5), ("f2", 1)}
+    counts.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("nombre_empresa" in columns for columns in moved)
+
+
 def test_collapse_does_not_sum_amounts(spark):
     rows = [_row("f1", 1, cod_riesgo="1"), _row("f1", 2, cod_riesgo="2")]
     out = R.collapse_receipt_movements(R.valid_receipts(_df(spark, rows))).collect()
