@@ -27,9 +27,9 @@ def _loaded(spark, tables_dir) -> DataFrame:
     return R.new_receipt_rows(R.valid_receipts(_raw(spark, tables_dir)))
 
 
-def _loaded_once(spark, tables_dir) -> DataFrame:
-    """The loaded rows, stored for queries that use them several times."""
-    return checkpointed(_loaded(spark, tables_dir))
+def _loaded_once(spark, tables_dir, columns: list[str]) -> DataFrame:
+    """``columns`` of the loaded rows, stored for queries that use them several times."""
+    return checkpointed(R.new_receipt_rows(R.valid_receipts(_raw(spark, tables_dir)), columns))
 
 
 def quarantine_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +77,12 @@ def order_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def release_parked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The file that releases each parked early collection, if any."""
-    return R.release_parked(_loaded_once(spark, tables_dir))
+    return R.release_parked(_loaded_once(spark, tables_dir, R.RELEASE_FIELDS))
 
 
 def receipt_parking_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collections still parked after the last file, with their age in days."""
-    release = R.release_parked(_loaded_once(spark, tables_dir))
+    release = R.release_parked(_loaded_once(spark, tables_dir, R.RELEASE_FIELDS))
     return R.parking_age(release, _raw(spark, tables_dir).select("batch_name"))
 
 
@@ -109,7 +109,7 @@ def route_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _flow_inputs(spark, tables_dir):
     """Loaded rows, their release, and the stored portfolio that the transactions look up."""
-    loaded = _loaded_once(spark, tables_dir)
+    loaded = _loaded_once(spark, tables_dir, RF.TRANSACTION_FIELDS)
     return loaded, R.release_parked(loaded), portfolio_plan.stored_portfolio(spark, tables_dir)
 
 
@@ -195,7 +195,8 @@ def run_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts of every day, published to the brokers that the portfolio holds after that day's movement files."""
     feeds_read = [read_table(spark, tables_dir, name) for name in ("credit_movements", "surety_movements", "ref_codes")]
     movements = portfolio_plan.typed_movements(*feeds_read)
-    return daily_receipts(_loaded_once(spark, tables_dir), portfolio_plan.stored_portfolio(spark, tables_dir), movements)
+    loaded = _loaded_once(spark, tables_dir, RF.TRANSACTION_FIELDS)
+    return daily_receipts(loaded, portfolio_plan.stored_portfolio(spark, tables_dir), movements)
 
 
 def carry_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:

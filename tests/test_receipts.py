@@ -83,6 +83,27 @@ def test_first_file_loads_and_null_keys_always_load(spark):
     assert got == [("f1", 1), ("f1", 3), ("f1", 4), ("f2", 2)]
 
 
+def test_narrow_loading_tells_copies_by_the_whole_row(spark):
+    """Rows that are equal in the wanted columns are copies only if all their fields agree."""
+    rows = [
+        _row("f1", 1, desc_mvto="ab", desc_tipo_recibo="c"),
+        _row("f1", 2, desc_mvto="a", desc_tipo_recibo="bc"),
+        _row("f1", 3, desc_mvto="", desc_tipo_recibo="c"),
+        _row("f1", 4, desc_mvto=None, desc_tipo_recibo="c"),
+        _row("f1", 5, desc_mvto="ab", desc_tipo_recibo="c"),
+        _row("f2", 1, desc_mvto="ab", desc_tipo_recibo="c"),
+    ]
+    loaded = R.new_receipt_rows(_df(spark, rows), ["batch_name", "line_no"])
+    assert sorted(tuple(r) for r in loaded.collect()) == [("f1", 1), ("f1", 2), ("f1", 3), ("f1", 4)]
+
+
+def test_narrow_loading_sorts_only_the_wanted_columns(spark, capsys):
+    rows = _df(spark, [_row("f1", 1)])
+    R.new_receipt_rows(rows, R.RELEASE_FIELDS).explain("formatted")
+    ranked = re.findall(r"\) Window\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert ranked and not any("nombre_empresa" in columns for columns in ranked)
+
+
 def test_distinct_lines_are_told_apart_by_every_field(spark, capsys):
     rows = _df(spark, [
         _row("f1", 1, desc_mvto="ab", desc_tipo_recibo="c"), _row("f1", 2, desc_mvto="a", desc_tipo_recibo="bc"),
