@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 from decimal import Decimal
 
 import pytest
@@ -356,3 +357,24 @@ def test_receipts_go_to_the_brokers_of_their_day(spark):
     assert sorted((r.day.day, r.line_no, r.broker_key, r.status) for r in got) == [
         (2, 2, "0001-0000", "ENVIADA"), (3, 3, "0002-0000", "ENVIADA"), (4, 4, "0002-0000", "ENVIADA")
     ]
+
+
+def test_outputs_of_a_commission_file_are_written_side_by_side(spark, small_tables):
+    """Each of three writes waits until the other two have begun."""
+    table = lambda name: spark.read.parquet(f"{small_tables}/{name}.parquet")
+    together = threading.Barrier(3, timeout=60)
+
+    class Store(TableStore):
+        def replace_batches(self, name, df, batches):
+            if name in (commission_job.HEADER, commission_job.TRANSACTIONS, commission_job.TOTALS):
+                together.wait()
+            super().replace_batches(name, df, batches)
+
+    lines = table("commission_lines")
+    name = lines.agg(F.min("batch_name")).first()[0]
+    lines = lines.filter(F.col("batch_name") == name)
+    store = Store(spark, new_run_dir(spark, "side-by-side-test"))
+    commission_job.run_commission_job(lines, table("brokers"), table("ref_codes"), table("periods"), None, store)
+    run = store.read("run_ledger").first()
+    assert (run.batch_name, run.status) == (name, "SUCCESS")
+    assert run.distinct_lines == lines.filter(F.length("line") >= 148).select("line").distinct().count() > 0
