@@ -378,3 +378,12 @@ def test_outputs_of_a_commission_file_are_written_side_by_side(spark, small_tabl
     run = store.read("run_ledger").first()
     assert (run.batch_name, run.status) == (name, "SUCCESS")
     assert run.distinct_lines == lines.filter(F.length("line") >= 148).select("line").distinct().count() > 0
+
+
+def test_movement_rules_are_written_out_once_a_session(spark, monkeypatch):
+    """A session that applies file after file doesn't build the long expression again for each."""
+    columns = {name: "string" for name in PF.MOVEMENT_COLUMNS} | PF.ROW_TYPES | {"line_no": "bigint", "movement_type": "int"}
+    moves = spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    PF.fold(PF.empty_portfolio(spark), moves)
+    monkeypatch.delattr(PF, "apply_movement")
+    assert PF.fold(PF.empty_portfolio(spark), moves).count() == 0
